@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import display
-from earshot.operators import enrich, ranking, reports, totals
+from earshot.operators import enrich, ranking, totals
 from earshot.plans import plays as P
 from earshot.schemas import ARTIST, RANK, TOTAL, TRACK, USER
 from earshot.sources.tables import (
@@ -128,21 +128,6 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def listener_report(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
-    tracks = P.track_totals(spark, root)
-    artists = totals.artist_totals_from_tracks(tracks)
-    listeners = totals.listener_totals_from_artists(artists)
-    return reports.listener_report(
-        ranking.top_tracks(tracks, k), ranking.top_artists(artists, k), listeners
-    )
-
-
-def enrich_user(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.profile_names(
-        listener_report(spark, root), read_table(spark, root, LISTENER_PROFILES)
-    )
-
-
 def listener_overview(spark: SparkSession, root: str) -> DataFrame:
     tracks = P.track_totals(spark, root)
     artists = totals.artist_totals_from_tracks(tracks)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,3 +85,8 @@ def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     resumes (or skips work already done) instead of starting over.
     """
     return f"{work_root(spark)}/{job}/{input_tag(*inputs)}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` (used when no durable state is given)."""
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
