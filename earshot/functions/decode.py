@@ -86,77 +86,125 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
 
     ``reason`` is NULL for accepted messages. ``raw`` is the message text.
     Columns named in ``keep`` are passed through unchanged.
+
+    The work is laid out in stages (parse, extract fields, type them, decide)
+    so that every field is extracted and typed exactly once per message;
+    Catalyst does not merge projections that would repeat such work.
     """
     keep = list(keep or [])
     raw = F.col("value").cast("string")
     parsed = messages.select(
-        F.col("msg_id").alias(MSG_ID),
-        *keep,
-        raw.alias("raw"),
-        F.try_parse_json(raw).alias("doc"),
+        F.col("msg_id").alias(MSG_ID), *keep, raw.alias("raw"), F.try_parse_json(raw).alias("doc")
     )
     doc = F.col("doc")
-    uid = field(doc, WIRE_UID)
-    ms = field(doc, WIRE_MS)
-    is_object = doc.isNotNull() & F.col("raw").rlike(_JSON_OBJECT_START)
-    # Each test is made NULL-safe: a missing field must fail it, not skip it.
-    uid_ok = F.coalesce(
-        (json_type(uid) == "STRING") & (F.variant_get(uid, "$", "string") != ""),
-        F.lit(False),
+    fields = parsed.select(
+        MSG_ID,
+        *keep,
+        "raw",
+        (doc.isNotNull() & F.col("raw").rlike(_JSON_OBJECT_START)).alias("is_object"),
+        field(doc, WIRE_UID).alias("uid_v"),
+        field(doc, WIRE_MS).alias("ms_v"),
+        field(doc, WIRE_END_TIME).alias("end_v"),
+        F.try_variant_get(doc, f"$.{WIRE_ARTIST}", "string").alias(ARTIST),
+        F.try_variant_get(doc, f"$.{WIRE_TRACK}", "string").alias(TRACK),
+    )
+    typed = fields.select(
+        MSG_ID,
+        *keep,
+        "raw",
+        "is_object",
+        json_type(F.col("uid_v")).alias("uid_t"),
+        F.try_variant_get(F.col("uid_v"), "$", "string").alias("uid_s"),
+        "ms_v",
+        json_type(F.col("ms_v")).alias("ms_t"),
+        F.try_variant_get(F.col("ms_v"), "$", "bigint").alias("ms_l"),
+        json_type(F.col("end_v")).alias("end_t"),
+        F.try_variant_get(F.col("end_v"), "$", "string").alias("end_s"),
+        ARTIST,
+        TRACK,
     )
-    ms_ok = ms.isNull() | F.coalesce(
-        F.is_variant_null(ms)
-        | (whole_number(ms) & (F.try_variant_get(ms, "$", "bigint") >= 0)),
-        F.lit(False),
+    is_int = F.col("ms_t") == "BIGINT"
+    # Each test is made NULL-safe: a missing field must fail it, not skip it.
+    uid_ok = F.coalesce((F.col("uid_t") == "STRING") & (F.col("uid_s") != ""), F.lit(False))
+    ms_ok = F.col("ms_v").isNull() | F.coalesce(
+        (F.col("ms_t") == "VOID") | (is_int & (F.col("ms_l") >= 0)), F.lit(False)
     )
     reason = (
-        F.when(~is_object, F.lit(MALFORMED))
+        F.when(~F.col("is_object"), F.lit(MALFORMED))
         .when(~uid_ok, F.lit(NO_LISTENER))
         .when(~ms_ok, F.lit(BAD_DURATION))
     )
-    end_text = string_field(doc, WIRE_END_TIME)
-    return parsed.select(
+    decided = typed.select(
         MSG_ID,
         *keep,
         "raw",
         reason.alias("reason"),
-        F.variant_get(uid, "$", "string").alias(USER),
-        end_text.alias(END_TIME_TEXT),
-        parse_end_time(end_text).alias(END_TIME),
-        F.try_variant_get(doc, f"$.{WIRE_ARTIST}", "string").alias(ARTIST),
-        F.try_variant_get(doc, f"$.{WIRE_TRACK}", "string").alias(TRACK),
-        F.when(whole_number(ms), F.try_variant_get(ms, "$", "bigint")).alias(MS),
+        F.col("uid_s").alias(USER),
+        F.when(F.col("end_t") == "STRING", F.col("end_s")).alias(END_TIME_TEXT),
+        ARTIST,
+        TRACK,
+        F.when(is_int, F.col("ms_l")).alias(MS),
+    )
+    return decided.select(
+        MSG_ID,
+        *keep,
+        "raw",
+        "reason",
+        USER,
+        END_TIME_TEXT,
+        parse_end_time(F.col(END_TIME_TEXT)).alias(END_TIME),
+        ARTIST,
+        TRACK,
+        MS,
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The rows meeting ``condition``, reduced to ``columns``.
+
+    Written as a generator (each row yields a one-element array or nothing)
+    rather than a filter: Catalyst pushes a filter below the projections it
+    depends on and inlines them, which would repeat the JSON parse inside the
+    filter several times per message and run it before the input is spread.
+    A generator is a barrier that keeps the decision after the decode.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def decode_plays(messages: DataFrame) -> DataFrame:
     """Accepted messages as typed plays, one row per message."""
-    return classify_messages(messages).where(F.col("reason").isNull()).select(
-        MSG_ID, USER, END_TIME, ARTIST, TRACK, MS
+    return rows_where(
+        classify_messages(messages),
+        F.col("reason").isNull(),
+        [MSG_ID, USER, END_TIME, ARTIST, TRACK, MS],
     )
 
 
 def end_times(messages: DataFrame) -> DataFrame:
     """The endTime text and the event time derived from it, per accepted message."""
-    return classify_messages(messages).where(F.col("reason").isNull()).select(
-        MSG_ID, END_TIME_TEXT, END_TIME
+    return rows_where(
+        classify_messages(messages), F.col("reason").isNull(), [MSG_ID, END_TIME_TEXT, END_TIME]
     )
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not accepted, with the first reason that applies."""
-    return classify_messages(messages).where(F.col("reason").isNotNull()).select(
-        MSG_ID, "reason", "raw"
+    return rows_where(
+        classify_messages(messages), F.col("reason").isNotNull(), [MSG_ID, "reason", "raw"]
     )
 
 
 def decoded_with(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Decoded plays carrying the message columns named in ``keep``."""
-    return classify_messages(messages, keep).where(F.col("reason").isNull()).select(
-        MSG_ID, *keep, USER, END_TIME, ARTIST, TRACK, MS
+    return rows_where(
+        classify_messages(messages, keep),
+        F.col("reason").isNull(),
+        [MSG_ID, *keep, USER, END_TIME, ARTIST, TRACK, MS],
     )
 
 
 def plays(messages: DataFrame) -> DataFrame:
     """Accepted messages reduced to the five play fields."""
-    return decode_plays(messages).select(USER, END_TIME, ARTIST, TRACK, MS)
+    return rows_where(
+        classify_messages(messages), F.col("reason").isNull(), [USER, END_TIME, ARTIST, TRACK, MS]
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import decode, display
 from earshot.operators import audits, ranking, snapshots, totals
-from earshot.schemas import ARTIST, TOTAL, USER
+from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
 from earshot.sources.tables import read_messages
 
 UTC = dt.timezone.utc
@@ -89,25 +89,48 @@ def ranked_page(spark: SparkSession, root: str, pages: int = 3) -> DataFrame:
     return ranking.ranked_page(tracks, totals.artist_totals_from_tracks(tracks), pages)
 
 
-def _listener_slice(spark: SparkSession, root: str, table, uid: str | None) -> DataFrame:
-    """Rows of ``table`` for one listener; by default the most active one."""
+def _listener_slice(spark: SparkSession, root: str, level: str, uid: str | None) -> DataFrame:
+    """Totals at ``level`` of one listener; by default of the most active one.
+
+    With an explicit id the filter is applied to the plays before any
+    aggregation. Without one, track totals carry their play counts, the most
+    active listener is found from those (much smaller) totals, and the same
+    aggregate is reused for the answer, so the messages are decoded once.
+    """
     if uid is not None:
         ranking.check_listener_id(uid)
-        return table(plays(spark, root).where(F.col(USER) == F.lit(uid)))
-    p = plays(spark, root)
-    return table(p).join(ranking.most_active_listener(p), USER, "left_semi")
+        sliced = plays(spark, root).where(F.col(USER) == F.lit(uid))
+        tracks = totals.track_totals(sliced)
+    else:
+        counted = plays(spark, root).groupBy(USER, TRACK, ARTIST).agg(
+            F.sum(MS).alias(TOTAL), F.count(F.lit(1)).alias("plays")
+        )
+        busiest = (
+            counted.groupBy(USER)
+            .agg(F.sum("plays").alias("plays"))
+            .orderBy(F.col("plays").desc(), F.col(USER).asc())
+            .limit(1)
+            .select(USER)
+        )
+        tracks = counted.join(busiest, USER, "left_semi").select(USER, TRACK, ARTIST, TOTAL)
+    if level == "track":
+        return tracks
+    artists = totals.artist_totals_from_tracks(tracks)
+    if level == "artist":
+        return artists
+    return totals.listener_totals_from_artists(artists)
 
 
 def user_tracks(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
-    return _listener_slice(spark, root, totals.track_totals, uid)
+    return _listener_slice(spark, root, "track", uid)
 
 
 def user_artists(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
-    return _listener_slice(spark, root, totals.artist_totals, uid)
+    return _listener_slice(spark, root, "artist", uid)
 
 
 def user_total(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
-    return _listener_slice(spark, root, totals.listener_totals, uid)
+    return _listener_slice(spark, root, "listener", uid)
 
 
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:

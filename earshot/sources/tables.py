@@ -27,6 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that lands in fewer partitions than the cluster has cores.
+
+    A file stored as a single row group cannot be split, so it is scanned by
+    one task; everything downstream of it (JSON decoding above all) would run
+    on one core. A round-robin repartition spreads it. Large inputs already
+    come in many partitions and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """The play topic's messages, read with the fixed message schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, PLAY_MESSAGES))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, PLAY_MESSAGES)))
