@@ -43,6 +43,22 @@ def enrich_tracks(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K
     return enrich.enrich_tracks(P.top_tracks(spark, root, k), index)
 
 
+def _enriched_both(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K):
+    """Enriched top tracks and top artists from one decode of the messages."""
+    tracks = P.track_totals(spark, root)
+    artists = totals.artist_totals_from_tracks(tracks)
+    return (
+        enrich.enrich_tracks(
+            ranking.top_tracks(tracks, k),
+            enrich.track_index(read_table(spark, root, TRACK_CATALOG)),
+        ),
+        enrich.enrich_artists(
+            ranking.top_artists(artists, k),
+            enrich.artist_index(read_table(spark, root, ARTIST_CATALOG)),
+        ),
+    )
+
+
 def genre_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ARTIST_CATALOG).select(
         "id", display.genre_label(F.col("genres")).alias("genre_label")
@@ -113,10 +129,11 @@ def enriched_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
-    tracks = enrich_tracks(spark, root).groupBy(USER).agg(
+    enriched_tracks, enriched_artists = _enriched_both(spark, root)
+    tracks = enriched_tracks.groupBy(USER).agg(
         F.count(F.lit(1)).alias("top_tracks"), F.count("track_id").alias("tracks_matched")
     )
-    artists = enrich_artists(spark, root).groupBy(USER).agg(
+    artists = enriched_artists.groupBy(USER).agg(
         F.count(F.lit(1)).alias("top_artists"), F.count("artist_id").alias("artists_matched")
     )
     return tracks.join(artists, USER, "full").select(

@@ -26,11 +26,16 @@ _OFFSET_BITS = 40
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Connection details of a Kafka topic (connector jar required at run time)."""
+    """Connection details of a Kafka topic (connector jar required at run time).
+
+    ``min_partitions`` lets Spark split large topic partitions across more
+    tasks, so decoding is not bound to the topic's partition count.
+    """
 
     bootstrap_servers: str
     topic: str
     options: tuple[tuple[str, str], ...] = ()
+    min_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -39,11 +44,14 @@ class MessageFolder:
 
     ``file_glob`` selects the message files when the folder holds other files
     too; ``max_files_per_trigger`` bounds the size of one micro-batch.
+    ``spread`` repartitions each micro-batch round-robin into that many
+    partitions, for folders of few large files that cannot be split.
     """
 
     path: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    spread: int | None = None
 
 
 def read_stream(spark: SparkSession, source: KafkaTopic | MessageFolder) -> DataFrame:
@@ -56,6 +64,8 @@ def read_stream(spark: SparkSession, source: KafkaTopic | MessageFolder) -> Data
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "true")
         )
+        if source.min_partitions:
+            reader = reader.option("minPartitions", str(source.min_partitions))
         for key, value in source.options:
             reader = reader.option(key, value)
         raw = reader.load()
@@ -72,7 +82,8 @@ def read_stream(spark: SparkSession, source: KafkaTopic | MessageFolder) -> Data
         reader = reader.option("pathGlobFilter", source.file_glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
-    return reader.parquet(source.path)
+    stream = reader.parquet(source.path)
+    return stream.repartition(source.spread) if source.spread else stream
 
 
 def read_batch(spark: SparkSession, source: KafkaTopic | MessageFolder) -> DataFrame:

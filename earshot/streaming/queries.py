@@ -21,15 +21,23 @@ from earshot.sources.tables import PLAY_MESSAGES
 from earshot.streaming import jobs
 
 
-def topic_folder(root: str, max_files_per_trigger: int | None = None) -> topic.MessageFolder:
+def topic_folder(
+    root: str, max_files_per_trigger: int | None = None, spread: int | None = None
+) -> topic.MessageFolder:
     """The table folder's play messages as the stand-in for the play topic."""
     return topic.MessageFolder(
-        root, file_glob=f"{PLAY_MESSAGES}.parquet", max_files_per_trigger=max_files_per_trigger
+        root,
+        file_glob=f"{PLAY_MESSAGES}.parquet",
+        max_files_per_trigger=max_files_per_trigger,
+        spread=spread,
     )
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.message_stream(spark, topic_folder(root))
+    # The table is one file, which the file source reads in one task; spread
+    # each micro-batch over the cores before decoding.
+    cores = spark.sparkContext.defaultParallelism
+    return jobs.message_stream(spark, topic_folder(root, spread=cores))
 
 
 def _serving(spark: SparkSession, state: str, table: str) -> DataFrame:
