@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
+from earshot.schemas import ARTIST, MS, TRACK, USER
 
 
 def _before(cutoff: dt.datetime):

@@ -8,7 +8,6 @@ temporary folder on a cluster.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 
@@ -75,20 +74,6 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/earshot"
 
 
-def input_tag(*parts: str) -> str:
-    """A short stable name for a set of inputs, used to keep state apart."""
-    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
-
-
-def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for ``job``'s durable state over the given inputs.
-
-    The same job over the same inputs gets the same folder, so a re-run
-    resumes (or skips work already done) instead of starting over.
-    """
-    return f"{work_root(spark)}/{job}/{input_tag(*inputs)}"
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (used when no durable state is given)."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
