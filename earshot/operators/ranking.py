@@ -22,6 +22,7 @@ PAGE_SIZE = 5
 
 
 def track_order() -> list[Column]:
+    """Ranking order of track totals: total descending, then title and artist, NULL last."""
     return [
         F.col(TOTAL).desc_nulls_last(),
         F.col(TRACK).asc_nulls_last(),
@@ -30,6 +31,7 @@ def track_order() -> list[Column]:
 
 
 def artist_order() -> list[Column]:
+    """Ranking order of artist totals: total descending, then artist name, NULL last."""
     return [F.col(TOTAL).desc_nulls_last(), F.col(ARTIST).asc_nulls_last()]
 
 

@@ -22,23 +22,27 @@ from earshot.sources.tables import (
 
 
 def artist_match_index(spark: SparkSession, root: str) -> DataFrame:
+    """One best artist record per normalised name: the index enrichment joins to."""
     return enrich.artist_index(read_table(spark, root, ARTIST_CATALOG)).select(
         "match_key", "id", "name", "popularity"
     )
 
 
 def track_match_index(spark: SparkSession, root: str) -> DataFrame:
+    """One best track record per normalised (title, main artist) pair."""
     return enrich.track_index(read_table(spark, root, TRACK_CATALOG)).select(
         "title_key", "artist_key", "id", "name", "popularity"
     )
 
 
 def enrich_artists(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """Each listener's top artists with the best catalog record; misses keep NULLs."""
     index = enrich.artist_index(read_table(spark, root, ARTIST_CATALOG))
     return enrich.enrich_artists(P.top_artists(spark, root, k), index)
 
 
 def enrich_tracks(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """Each listener's top tracks with the best catalog record for title and main artist."""
     index = enrich.track_index(read_table(spark, root, TRACK_CATALOG))
     return enrich.enrich_tracks(P.top_tracks(spark, root, k), index)
 
@@ -60,12 +64,14 @@ def _enriched_both(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_
 
 
 def genre_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog artist's genres as one display label, each word capitalised."""
     return read_table(spark, root, ARTIST_CATALOG).select(
         "id", display.genre_label(F.col("genres")).alias("genre_label")
     )
 
 
 def artist_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog track's credited artist names as one display string."""
     return read_table(spark, root, TRACK_CATALOG).select(
         "id", display.artist_credits(F.col("artists")).alias("credits")
     )
@@ -77,6 +83,7 @@ def _image_columns(images) -> list:
 
 
 def primary_image(spark: SparkSession, root: str) -> DataFrame:
+    """The first image of every artist and every track's album, sizes defaulted to 300."""
     artists = read_table(spark, root, ARTIST_CATALOG).select(
         F.lit("artist").alias("kind"), "id", *_image_columns(F.col("images"))
     )
@@ -92,6 +99,7 @@ def _hours(df: DataFrame) -> list:
 
 
 def enriched_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Display rows for top artists: rounded hours, genre label and image of the match."""
     rows = enrich_artists(spark, root)
     image = display.first_image(F.col("images"))
     return rows.select(
@@ -110,6 +118,7 @@ def enriched_top_artists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Display rows for top tracks: rounded hours, artist credits and album image."""
     rows = enrich_tracks(spark, root)
     image = display.first_image(F.col("album_images"))
     return rows.select(
@@ -129,6 +138,7 @@ def enriched_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener, how many top tracks and top artists found a catalog record."""
     enriched_tracks, enriched_artists = _enriched_both(spark, root)
     tracks = enriched_tracks.groupBy(USER).agg(
         F.count(F.lit(1)).alias("top_tracks"), F.count("track_id").alias("tracks_matched")
@@ -146,6 +156,7 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listener_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per listener: name, favourite track and artist, total time."""
     tracks = P.track_totals(spark, root)
     artists = totals.artist_totals_from_tracks(tracks)
     listeners = totals.listener_totals_from_artists(artists)

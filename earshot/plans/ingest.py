@@ -27,18 +27,22 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of every readable export file, one row per array element, with the owner."""
     return exports.history_plays(_files(spark, root))
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Export files that cannot be ingested, with the reason."""
     return exports.export_rejects(_files(spark, root))
 
 
 def stamp_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each record of an owned export file with UID set to the file's owner."""
     return exports.stamp_user(_files(spark, root))
 
 
 def encode_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Each stamped export record as one JSON play message under the wire names."""
     return exports.encode_plays(_files(spark, root)).select("file_id", "pos", "value")
 
 

@@ -24,6 +24,7 @@ POLL_START = dt.datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """The play topic's messages as stored in the table folder."""
     return read_messages(spark, root)
 
 
@@ -33,31 +34,38 @@ def plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted messages as typed plays, one row per message, resent copies included."""
     return decode.decode_plays(read_messages(spark, root))
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that are not accepted, with the first reason that applies."""
     return decode.rejected_messages(read_messages(spark, root))
 
 
 def parse_end_time(spark: SparkSession, root: str) -> DataFrame:
+    """The endTime text of each accepted message and the event time read from it."""
     return decode.end_times(read_messages(spark, root))
 
 
 def dedup_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct five-field plays: the opt-in removal of resent copies."""
     return totals.distinct_plays(plays(spark, root))
 
 
 def track_totals(spark: SparkSession, root: str, dedup: bool = False) -> DataFrame:
+    """Time played per listener, title and artist; with ``dedup``, over distinct plays."""
     p = plays(spark, root)
     return totals.track_totals(totals.distinct_plays(p) if dedup else p)
 
 
 def artist_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Time played per listener and artist."""
     return totals.artist_totals(plays(spark, root))
 
 
 def listener_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Time played per listener."""
     return totals.listener_totals(plays(spark, root))
 
 
@@ -70,14 +78,17 @@ def all_levels(spark: SparkSession, root: str):
 
 
 def top_tracks(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """Each listener's k most-played tracks, ranked."""
     return ranking.top_tracks(track_totals(spark, root), k)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """Each listener's k most-played artists, ranked."""
     return ranking.top_artists(artist_totals(spark, root), k)
 
 
 def favourites(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's favourite track and favourite artist by time played."""
     tracks = track_totals(spark, root)
     return ranking.favourites(tracks, totals.artist_totals_from_tracks(tracks)).select(
         USER, "track_name", "track_artist", "track_ms", ARTIST, "artist_ms"
@@ -85,6 +96,7 @@ def favourites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ranked_page(spark: SparkSession, root: str, pages: int = 3) -> DataFrame:
+    """Entries of both ranked lists visible after ``pages`` 'show more' steps of five."""
     tracks = track_totals(spark, root)
     return ranking.ranked_page(tracks, totals.artist_totals_from_tracks(tracks), pages)
 
@@ -122,34 +134,42 @@ def _listener_slice(spark: SparkSession, root: str, level: str, uid: str | None)
 
 
 def user_tracks(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """All track totals of one listener (default: the one with the most plays)."""
     return _listener_slice(spark, root, "track", uid)
 
 
 def user_artists(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """All artist totals of one listener (default: the one with the most plays)."""
     return _listener_slice(spark, root, "artist", uid)
 
 
 def user_total(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+    """One listener's total listening time, zero or one row."""
     return _listener_slice(spark, root, "listener", uid)
 
 
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals at any level that would overflow a 32-bit integer column."""
     return audits.overflow_totals(*all_levels(spark, root))
 
 
 def shared_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles a listener played under several artists, which a title-only key would merge."""
     return audits.shared_titles(plays(spark, root))
 
 
 def rank_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of one listener's track totals that share a total."""
     return audits.rank_ties(track_totals(spark, root))
 
 
 def resend_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener, how much resent messages inflate plays and listening time."""
     return audits.resend_audit(plays(spark, root))
 
 
 def rounded_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Artist totals in whole hours, halves up, with the singular or plural unit."""
     hours = display.rounded_hours(F.col(TOTAL))
     return artist_totals(spark, root).select(
         USER, ARTIST, TOTAL, hours.alias("hours"), display.hours_unit(hours).alias("hours_unit")
@@ -157,6 +177,7 @@ def rounded_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hours_and_days(listener_totals_df: DataFrame) -> DataFrame:
+    """Listener totals with hours and days to two decimals, halves up."""
     return listener_totals_df.select(
         USER,
         TOTAL,
@@ -166,12 +187,14 @@ def hours_and_days(listener_totals_df: DataFrame) -> DataFrame:
 
 
 def total_hours_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's total listening time in hours and in days."""
     return hours_and_days(listener_totals(spark, root))
 
 
 def snapshot_compare(
     spark: SparkSession, root: str, day_a: int = 15, day_b: int = 16
 ) -> DataFrame:
+    """Per listener, whether track totals at two arrival cut-offs are equal."""
     return snapshots.snapshot_compare(
         plays_with_arrival(spark, root),
         POLL_START + dt.timedelta(days=day_a),
@@ -180,6 +203,7 @@ def snapshot_compare(
 
 
 def settled_snapshots(spark: SparkSession, root: str, polls: int = 31) -> DataFrame:
+    """Per listener, the first daily poll whose total equals the one six polls before."""
     return snapshots.settled_snapshots(plays_with_arrival(spark, root), POLL_START, polls)
 
 

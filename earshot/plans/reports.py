@@ -55,6 +55,7 @@ def stored_reports(spark: SparkSession, root: str, store: str | None = None) ->
 
 
 def store_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The current stored report per listener: the newest row wins."""
     return reports.current_reports(stored_reports(spark, root)).select(
         USER, "request_id", "computed_at", "report"
     )
@@ -63,6 +64,7 @@ def store_reports(spark: SparkSession, root: str) -> DataFrame:
 def fresh_reports(
     spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, ttl: int = TTL_SECONDS
 ) -> DataFrame:
+    """Current stored reports still within their lifetime at ``as_of``."""
     return reports.fresh_reports(stored_reports(spark, root), as_of, ttl)
 
 
@@ -71,16 +73,19 @@ def _known(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Report requests that name a listener with an uploaded history."""
     return reports.resolve_requests(read_table(spark, root, REPORT_REQUESTS), _known(spark, root))
 
 
 def unknown_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Report requests that name no known listener, as typed."""
     return reports.unknown_requests(read_table(spark, root, REPORT_REQUESTS), _known(spark, root))
 
 
 def stale_listeners(
     spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, ttl: int = TTL_SECONDS
 ) -> DataFrame:
+    """Requested listeners without a fresh stored report, who need a new one."""
     return reports.stale_listeners(
         resolve_requests(spark, root), fresh_reports(spark, root, as_of, ttl)
     )
@@ -97,18 +102,22 @@ def reports_for(plays: DataFrame, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
 
 
 def listener_report(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
+    """One nested report per listener: ranked top tracks and artists and the total."""
     return reports_for(decode.plays(read_messages(spark, root)), k)
 
 
 def report_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener report as JSON text under the wire names."""
     return reports.report_json(listener_report(spark, root))
 
 
 def cached_report_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's current stored report parsed back into the nested shape."""
     return reports.decode_report(store_reports(spark, root))
 
 
 def enrich_user(spark: SparkSession, root: str) -> DataFrame:
+    """The analysed listener's display name and country for each report."""
     return enrich.profile_names(
         listener_report(spark, root), read_table(spark, root, LISTENER_PROFILES)
     )

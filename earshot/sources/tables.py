@@ -20,10 +20,12 @@ CACHED_REPORTS = "cached_reports"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the folder, read lazily so Catalyst can prune and push filters."""
     return spark.read.parquet(table_path(root, name))
 
 

@@ -244,5 +244,6 @@ def start_source_copy(
 
 
 def message_stream(spark: SparkSession, source: topic.KafkaTopic | topic.MessageFolder) -> DataFrame:
+    """The play topic as a streaming DataFrame of messages."""
     return topic.read_stream(spark, source)
 

@@ -45,6 +45,7 @@ def _serving(spark: SparkSession, state: str, table: str) -> DataFrame:
 
 
 def stream_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Running track totals; the serving tables are republished every micro-batch."""
     state = state or run_dir(spark, "stream_totals")
     jobs.start_totals(_messages(spark, root), state)
     return _serving(spark, state, TRACKS)
@@ -69,30 +70,35 @@ def streaming_totals_job(spark: SparkSession, root: str, state: str | None = Non
 
 
 def stream_late_plays(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Running listener totals over a watermarked stream; late plays still count."""
     state = state or run_dir(spark, "stream_late_plays")
     jobs.start_listener_totals(_messages(spark, root), state)
     return _serving(spark, state, LISTENERS)
 
 
 def stream_dedup_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Running track totals over distinct plays, however late a resend arrives."""
     state = state or run_dir(spark, "stream_dedup_totals")
     jobs.start_totals(_messages(spark, root), state, dedup=True)
     return _serving(spark, state, TRACKS)
 
 
 def stream_top_tracks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Each listener's ranked top-20 tracks, refreshed every micro-batch."""
     state = state or run_dir(spark, "stream_top_tracks")
     jobs.start_top_tracks(_messages(spark, root), state)
     return _serving(spark, state, jobs.TOP_TRACKS)
 
 
 def stream_top_artists(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Each listener's ranked top-20 artists, refreshed every micro-batch."""
     state = state or run_dir(spark, "stream_top_artists")
     jobs.start_top_artists(_messages(spark, root), state)
     return _serving(spark, state, jobs.TOP_ARTISTS)
 
 
 def stream_update_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Changed totals of all three levels per micro-batch; the latest row per key."""
     state = state or run_dir(spark, "stream_update_totals")
     jobs.start_update_totals(_messages(spark, root), state)
     return jobs.latest_changes(spark.read.parquet(f"{state}/{jobs.CHANGES}"))
