@@ -31,9 +31,15 @@ def history_scan(spark: SparkSession, root: str) -> DataFrame:
     return exports.history_plays(_files(spark, root))
 
 
-def export_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Export files that cannot be ingested, with the reason."""
-    return exports.export_rejects(_files(spark, root))
+def export_rejects(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Export files that cannot be ingested, with the reason.
+
+    The rejects are published to the quarantine (a versioned store under
+    ``state``, a new folder by default) and returned as written there.
+    """
+    store = VersionedStore(state or run_dir(spark, "export_rejects"))
+    store.publish(spark, {"export_rejects": exports.export_rejects(_files(spark, root))})
+    return store.read(spark, "export_rejects")
 
 
 def stamp_user(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from earshot.functions import decode, display
 from earshot.operators import audits, ranking, snapshots, totals
 from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
+from earshot.session import run_dir
+from earshot.sources.store import VersionedStore
 from earshot.sources.tables import read_messages
 
 UTC = dt.timezone.utc
+QUARANTINE = "rejected_messages"
 # Polls and snapshots are counted in days from this broker time.
 POLL_START = dt.datetime(2024, 7, 1, tzinfo=UTC)
 
@@ -38,9 +41,15 @@ def decode_plays(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_plays(read_messages(spark, root))
 
 
-def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that are not accepted, with the first reason that applies."""
-    return decode.rejected_messages(read_messages(spark, root))
+def rejected_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Messages that are not accepted, with the first reason that applies.
+
+    The rejects are published to the quarantine (a versioned store under
+    ``state``, a new folder by default) and returned as written there.
+    """
+    store = VersionedStore(state or run_dir(spark, "rejected_messages"))
+    store.publish(spark, {QUARANTINE: decode.rejected_messages(read_messages(spark, root))})
+    return store.read(spark, QUARANTINE)
 
 
 def parse_end_time(spark: SparkSession, root: str) -> DataFrame:
