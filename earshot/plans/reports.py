@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import decode
-from earshot.operators import enrich, ranking, reports, totals
-from earshot.schemas import USER
+from earshot.operators import enrich, ranking, reports, skew, totals
+from earshot.schemas import ARTIST, END_TIME, MS, TRACK, USER
 from earshot.session import run_dir
 from earshot.sources.tables import (
     CACHED_REPORTS,
@@ -136,7 +136,9 @@ def answer_requests(
     stale = reports.stale_listeners(accepted, fresh)
     last_request = accepted.groupBy(USER).agg(F.max("request_id").alias("request_id"))
 
-    stale_plays = decode.plays(read_messages(spark, root)).join(stale, USER, "left_semi")
+    stale_plays = skew.salted_semi_join(
+        decode.plays(read_messages(spark, root)), stale, USER, [END_TIME, TRACK, ARTIST, MS]
+    )
     computed = reports.report_json(reports_for(stale_plays))
     without_plays = reports.report_json(
         reports.empty_reports(stale.join(computed.select(USER), USER, "left_anti"))

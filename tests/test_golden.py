@@ -242,3 +242,17 @@ def test_settled_poll_example(spark):
 def test_empty_listener_id_is_rejected():
     with pytest.raises(ValueError):
         ranking.check_listener_id("")
+
+
+def test_salted_semi_join_equals_a_plain_semi_join(spark):
+    from earshot.operators import skew
+
+    # One invented listener holds most rows; another is not wanted.
+    big = spark.createDataFrame(
+        [("hot", i % 7, i) for i in range(500)] + [("cold", 1, 1), ("other", 2, 2)],
+        "user_id string, track int, ms long",
+    )
+    small = spark.createDataFrame([("hot",), ("cold",), ("hot",)], "user_id string")
+    salted = skew.salted_semi_join(big, small, "user_id", ["track", "ms"], salts=8)
+    plain = big.join(small, "user_id", "left_semi")
+    assert sorted(salted.collect()) == sorted(plain.collect())
