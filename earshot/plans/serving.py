@@ -35,6 +35,8 @@ APPLIED = "applied_increments"
 UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
 MERGE_CUTOFF = dt.datetime(2024, 7, 16, tzinfo=UTC)
+# Listener-hash buckets of the stored track totals that merges rewrite.
+MERGE_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -189,30 +191,65 @@ def latest_complete_snapshot(
     )
 
 
+def bucket_of(key: str, buckets: int):
+    """The hash bucket of a listener id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def merge_increment(
     spark: SparkSession,
     store: VersionedStore,
     increment: DataFrame,
     increment_id: str,
+    buckets: int = MERGE_BUCKETS,
 ) -> bool:
     """Add an increment's track totals into the stored ones; False if already applied.
 
-    The merged table and the list of applied increments are published
+    The stored table is kept as one folder per listener-hash bucket. A merge
+    reads and rewrites only the buckets the increment touches; the commit
+    refers to the untouched buckets' folders from earlier versions, so the
+    cost of a merge follows the increment, not the stored table. The list of
+    touched buckets (at most ``buckets`` numbers) is the only thing brought to
+    the driver.
+
+    The merged buckets and the list of applied increments are committed
     together, so an increment is either fully applied and recorded or not at
     all, and applying it again changes nothing.
     """
-    stored = store.read(spark, TRACKS)
+    latest = store.commit(spark)
     applied = store.read(spark, APPLIED)
     if applied is not None and applied.where(F.col("increment_id") == increment_id).limit(1).count():
         return False
     keys = [USER, TRACK, ARTIST]
-    merged = increment.select(*keys, TOTAL) if stored is None else totals.merge_totals(
-        stored, increment, keys
-    )
+    inc = increment.select(*keys, TOTAL).withColumn("bucket", bucket_of(USER, buckets))
+    touched = sorted(r[0] for r in inc.select("bucket").distinct().collect())
+    old_parts = {}
+    if latest is not None:
+        for path in latest.parts.get(TRACKS, []):
+            old_parts[int(path.rsplit("bucket=", 1)[1])] = path
+    stored_paths = [old_parts[b] for b in touched if b in old_parts]
+    merged = inc.drop("bucket")
+    if stored_paths:
+        stored = spark.read.parquet(*stored_paths).select(*keys, TOTAL)
+        merged = totals.merge_totals(stored, merged, keys)
+
+    version = 0 if latest is None else latest.version + 1
+    attempt = store.new_attempt()
+    folder = store.table_path(version, attempt, TRACKS)
+    merged.withColumn("bucket", bucket_of(USER, buckets)).write.partitionBy("bucket").parquet(folder)
+    parts = dict(old_parts)
+    parts.update({b: f"{folder}/bucket={b}" for b in touched})
+
     done = spark.createDataFrame([(increment_id,)], "increment_id string")
     if applied is not None:
         done = applied.unionByName(done)
-    store.publish(spark, {TRACKS: merged, APPLIED: done})
+    store.publish(
+        spark,
+        {APPLIED: done},
+        version=version,
+        attempt=attempt,
+        parts={TRACKS: [parts[b] for b in sorted(parts)]},
+    )
     return True
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,30 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampType()),
+        # Tables made of part folders, possibly written by earlier versions.
+        T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One committed publication."""
+
+    version: int
+    attempt: str
+    tables: list[str]
+    parts: dict[str, list[str]]
+
+
 class VersionedStore:
     """Tables published together under increasing versions."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _table_path(self, version: int, attempt: str, name: str) -> str:
+    def table_path(self, version: int, attempt: str, name: str) -> str:
+        """Folder of table ``name`` in one attempt at publishing ``version``."""
         return f"{self.root}/data/v={version}/a={attempt}/{name}"
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
@@ -53,52 +67,68 @@ class VersionedStore:
                 return None
             raise
 
-    def latest(self, spark: SparkSession) -> tuple[int, str, list[str]] | None:
-        """(version, attempt, tables) of the newest commit, or None if none."""
+    def commit(self, spark: SparkSession) -> Commit | None:
+        """The newest commit, or None before the first."""
         commits = self._commits(spark)
         if commits is None:
             return None
         newest = commits.agg(
             F.max_by(
-                F.struct("version", "attempt", "tables"),
+                F.struct("version", "attempt", "tables", "parts"),
                 F.struct("version", "committed_at"),
             ).alias("c")
         ).first()
         if newest is None or newest["c"] is None:
             return None
         c = newest["c"]
-        return int(c["version"]), c["attempt"], list(c["tables"])
+        parts = {k: list(v) for k, v in (c["parts"] or {}).items()}
+        return Commit(int(c["version"]), c["attempt"], list(c["tables"]), parts)
+
+    def latest(self, spark: SparkSession) -> tuple[int, str, list[str]] | None:
+        """(version, attempt, tables) of the newest commit, or None if none."""
+        c = self.commit(spark)
+        return None if c is None else (c.version, c.attempt, c.tables)
 
     def next_version(self, spark: SparkSession) -> int:
         latest = self.latest(spark)
         return 0 if latest is None else latest[0] + 1
 
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex
+
     def publish(
         self,
         spark: SparkSession,
         tables,
         version: int | None = None,
+        attempt: str | None = None,
+        parts: dict[str, list[str]] | None = None,
     ) -> int:
         """Write all tables, then commit them as one version.
 
         ``tables`` maps names to DataFrames, or to functions that take a reader
         of the tables already written in this publication and return a
         DataFrame. That lets a coarse table be derived from the written finer
-        one instead of recomputing it from the raw input. Write errors
-        propagate and leave the previous version in place.
+        one instead of recomputing it from the raw input. ``parts`` names
+        tables already written as part folders (for this ``attempt`` or kept
+        from earlier versions) that the commit should include by reference.
+        Write errors propagate and leave the previous version in place.
         """
         if version is None:
             version = self.next_version(spark)
-        attempt = uuid.uuid4().hex
+        attempt = attempt or self.new_attempt()
+        parts = dict(parts or {})
 
         def written(name: str) -> DataFrame:
-            return spark.read.parquet(self._table_path(version, attempt, name))
+            return spark.read.parquet(self.table_path(version, attempt, name))
 
         for name, table in dict(tables).items():
             df = table(written) if callable(table) else table
-            df.write.mode("errorifexists").parquet(self._table_path(version, attempt, name))
+            df.write.mode("errorifexists").parquet(self.table_path(version, attempt, name))
+        names = list(dict(tables)) + [name for name in parts if name not in dict(tables)]
         marker = spark.createDataFrame(
-            [(version, attempt, list(dict(tables)), dt.datetime.now(dt.timezone.utc))],
+            [(version, attempt, names, dt.datetime.now(dt.timezone.utc), parts)],
             _COMMIT_SCHEMA,
         )
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
@@ -108,14 +138,13 @@ class VersionedStore:
         self, spark: SparkSession, name: str, schema: T.StructType | None = None
     ) -> DataFrame | None:
         """A table of the newest committed version, or None before any commit."""
-        latest = self.latest(spark)
-        if latest is None:
-            return None
-        version, attempt, tables = latest
-        if name not in tables:
+        c = self.commit(spark)
+        if c is None or name not in c.tables:
             return None
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self._table_path(version, attempt, name))
+        if name in c.parts:
+            return reader.parquet(*c.parts[name])
+        return reader.parquet(self.table_path(c.version, c.attempt, name))
 
 
 def stage_path(root: str, name: str) -> str:
