@@ -36,7 +36,7 @@ UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
 MERGE_CUTOFF = dt.datetime(2024, 7, 16, tzinfo=UTC)
 # Listener-hash buckets of the stored track totals that merges rewrite.
-MERGE_BUCKETS = 64
+MERGE_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -221,7 +221,13 @@ def merge_increment(
     if applied is not None and applied.where(F.col("increment_id") == increment_id).limit(1).count():
         return False
     keys = [USER, TRACK, ARTIST]
-    inc = increment.select(*keys, TOTAL).withColumn("bucket", bucket_of(USER, buckets))
+    # The increment is computed once into a stage folder; the touched buckets
+    # and the merge both read it from there.
+    stage = stage_path(store.root, "increment")
+    increment.select(*keys, TOTAL).withColumn("bucket", bucket_of(USER, buckets)).write.parquet(
+        stage
+    )
+    inc = spark.read.parquet(stage)
     touched = sorted(r[0] for r in inc.select("bucket").distinct().collect())
     old_parts = {}
     if latest is not None:
@@ -236,7 +242,15 @@ def merge_increment(
     version = 0 if latest is None else latest.version + 1
     attempt = store.new_attempt()
     folder = store.table_path(version, attempt, TRACKS)
-    merged.withColumn("bucket", bucket_of(USER, buckets)).write.partitionBy("bucket").parquet(folder)
+    # Rebalance by bucket so each bucket is written by about one task (few
+    # files), while adaptive execution still splits a bucket holding a hot
+    # listener over several tasks.
+    (
+        merged.withColumn("bucket", bucket_of(USER, buckets))
+        .hint("rebalance", "bucket")
+        .write.partitionBy("bucket")
+        .parquet(folder)
+    )
     parts = dict(old_parts)
     parts.update({b: f"{folder}/bucket={b}" for b in touched})
 
