@@ -242,17 +242,18 @@ def merge_increment(
     version = 0 if latest is None else latest.version + 1
     attempt = store.new_attempt()
     folder = store.table_path(version, attempt, TRACKS)
-    # Rebalance by bucket so each bucket is written by about one task (few
-    # files), while adaptive execution still splits a bucket holding a hot
-    # listener over several tasks.
-    (
-        merged.withColumn("bucket", bucket_of(USER, buckets))
-        .hint("rebalance", "bucket")
-        .write.partitionBy("bucket")
-        .parquet(folder)
-    )
     parts = dict(old_parts)
-    parts.update({b: f"{folder}/bucket={b}" for b in touched})
+    if touched:
+        # Rebalance by bucket so each bucket is written by about one task (few
+        # files), while adaptive execution still splits a bucket holding a hot
+        # listener over several tasks.
+        (
+            merged.withColumn("bucket", bucket_of(USER, buckets))
+            .hint("rebalance", "bucket")
+            .write.partitionBy("bucket")
+            .parquet(folder)
+        )
+        parts.update({b: f"{folder}/bucket={b}" for b in touched})
 
     done = spark.createDataFrame([(increment_id,)], "increment_id string")
     if applied is not None:

@@ -143,7 +143,7 @@ class VersionedStore:
             return None
         reader = spark.read if schema is None else spark.read.schema(schema)
         if name in c.parts:
-            return reader.parquet(*c.parts[name])
+            return reader.parquet(*c.parts[name]) if c.parts[name] else None
         return reader.parquet(self.table_path(c.version, c.attempt, name))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions import decode
 from earshot.operators import audits, ranking, totals
-from earshot.plans.serving import LISTENERS, QUARANTINE, total_tables
+from earshot.plans.serving import LISTENERS, QUARANTINE, merge_increment, total_tables
 from earshot.schemas import ARTIST, END_TIME, MS, TOTAL, TRACK, USER
 from earshot.sources import topic
 from earshot.sources.store import VersionedStore
@@ -69,7 +69,6 @@ def start_totals(
     messages: DataFrame,
     state: str,
     trigger: Trigger = BOUNDED,
-    dedup: bool = False,
     wait: bool = True,
 ) -> StreamingQuery:
     """Running track totals; after each micro-batch all three levels are republished.
@@ -80,8 +79,6 @@ def start_totals(
     queries over the same topic.
     """
     plays = decoded_stream(messages)
-    if dedup:
-        plays = totals.distinct_plays(plays)
     store = VersionedStore(f"{state}/serving")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -96,6 +93,47 @@ def start_totals(
     return _finish(trigger.apply(writer).start(), wait)
 
 
+def first_sightings(plays: DataFrame) -> DataFrame:
+    """Distinct plays with the micro-batch times they were first and last seen.
+
+    A streaming aggregation keyed by all five play fields: copies of one play
+    are combined map-side before the shuffle, so a play resent many times
+    costs one partial row per task. ``current_timestamp`` is the micro-batch
+    time, so a play is new in a batch exactly when both times are equal. No
+    watermark applies: a copy arriving however late still finds its play.
+    """
+    return (
+        plays.withColumn("seen", F.current_timestamp())
+        .groupBy(USER, END_TIME, ARTIST, TRACK, MS)
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    )
+
+
+def start_dedup_totals(
+    messages: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
+) -> StreamingQuery:
+    """Track totals over distinct plays, merged into the bucketed store per micro-batch.
+
+    Update mode hands the sink only the plays touched by the batch; those seen
+    for the first time are summed per track and merged into the stored totals
+    (only the touched listener buckets are rewritten). The batch id names the
+    increment, so a re-run batch is not added twice.
+    """
+    store = VersionedStore(f"{state}/serving")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        merge_increment(batch.sparkSession, store, totals.track_totals(new), f"batch-{batch_id}")
+
+    writer = (
+        first_sightings(decode.plays(messages))
+        .writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", _checkpoint(state, "distinct_plays"))
+    )
+    return _finish(trigger.apply(writer).start(), wait)
+
+
 def start_rejects(
     messages: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
 ) -> StreamingQuery:

@@ -79,7 +79,7 @@ def stream_late_plays(spark: SparkSession, root: str, state: str | None = None)
 def stream_dedup_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Running track totals over distinct plays, however late a resend arrives."""
     state = state or run_dir(spark, "stream_dedup_totals")
-    jobs.start_totals(_messages(spark, root), state, dedup=True)
+    jobs.start_dedup_totals(_messages(spark, root), state)
     return _serving(spark, state, TRACKS)
 
 

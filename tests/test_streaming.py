@@ -108,3 +108,29 @@ def test_sink_error_fails_the_query(spark, small_root, work):
     )
     with pytest.raises(Exception):
         query.awaitTermination()
+
+
+def test_dedup_stream_merges_late_copies_once(spark, work):
+    folder, state = f"{work}/topic", f"{work}/state"
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/*")
+        return jobs.start_dedup_totals(stream, state)
+
+    def tracks():
+        rows = VersionedStore(f"{state}/serving").read(spark, "track_totals").collect()
+        return {r["user_id"]: r["total_ms"] for r in rows}
+
+    _write_batch(spark, folder, "b0", [("a", "2024-06-01 10:00", 1), ("a", "2024-06-01 10:00", 1)], 0)
+    run()
+    assert tracks() == {"a": 1}
+    # A copy of the first play arrives later, together with a new play.
+    _write_batch(spark, folder, "b1", [("a", "2024-06-01 10:00", 1), ("a", "2020-01-01 00:00", 10)], 2)
+    run()
+    assert tracks() == {"a": 11}
+    # Only copies: nothing changes.
+    _write_batch(spark, folder, "b2", [("a", "2020-01-01 00:00", 10)], 4)
+    run()
+    assert tracks() == {"a": 11}
+    run()
+    assert tracks() == {"a": 11}
