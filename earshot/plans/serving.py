@@ -30,7 +30,6 @@ TRACKS = "track_totals"
 ARTISTS = "artist_totals"
 LISTENERS = "listener_totals"
 QUARANTINE = "rejected_messages"
-APPLIED = "applied_increments"
 
 UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
@@ -212,14 +211,13 @@ def merge_increment(
     touched buckets (at most ``buckets`` numbers) is the only thing brought to
     the driver.
 
-    The merged buckets and the list of applied increments are committed
-    together, so an increment is either fully applied and recorded or not at
+    The increment id is recorded in the same commit marker as the merged
+    buckets, so an increment is either fully applied and recorded or not at
     all, and applying it again changes nothing.
     """
-    latest = store.commit(spark)
-    applied = store.read(spark, APPLIED)
-    if applied is not None and applied.where(F.col("increment_id") == increment_id).limit(1).count():
+    if store.has_label(spark, increment_id):
         return False
+    latest = store.commit(spark)
     keys = [USER, TRACK, ARTIST]
     # The increment is computed once into a stage folder; the touched buckets
     # and the merge both read it from there.
@@ -255,15 +253,13 @@ def merge_increment(
         )
         parts.update({b: f"{folder}/bucket={b}" for b in touched})
 
-    done = spark.createDataFrame([(increment_id,)], "increment_id string")
-    if applied is not None:
-        done = applied.unionByName(done)
     store.publish(
         spark,
-        {APPLIED: done},
+        {},
         version=version,
         attempt=attempt,
         parts={TRACKS: [parts[b] for b in sorted(parts)]},
+        label=increment_id,
     )
     return True
 

@@ -35,6 +35,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         # Tables made of part folders, possibly written by earlier versions.
         T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        # What the publication applied (e.g. an increment id), recorded atomically with it.
+        T.StructField("label", T.StringType()),
     ]
 )
 
@@ -84,6 +86,13 @@ class VersionedStore:
         parts = {k: list(v) for k, v in (c["parts"] or {}).items()}
         return Commit(int(c["version"]), c["attempt"], list(c["tables"]), parts)
 
+    def has_label(self, spark: SparkSession, label: str) -> bool:
+        """Whether any committed publication carries ``label``."""
+        commits = self._commits(spark)
+        if commits is None:
+            return False
+        return commits.where(F.col("label") == label).limit(1).count() > 0
+
     def latest(self, spark: SparkSession) -> tuple[int, str, list[str]] | None:
         """(version, attempt, tables) of the newest commit, or None if none."""
         c = self.commit(spark)
@@ -104,6 +113,7 @@ class VersionedStore:
         version: int | None = None,
         attempt: str | None = None,
         parts: dict[str, list[str]] | None = None,
+        label: str | None = None,
     ) -> int:
         """Write all tables, then commit them as one version.
 
@@ -113,7 +123,9 @@ class VersionedStore:
         one instead of recomputing it from the raw input. ``parts`` names
         tables already written as part folders (for this ``attempt`` or kept
         from earlier versions) that the commit should include by reference.
-        Write errors propagate and leave the previous version in place.
+        ``label`` is recorded in the commit marker, so whatever it names is
+        committed together with the tables. Write errors propagate and leave
+        the previous version in place.
         """
         if version is None:
             version = self.next_version(spark)
@@ -128,7 +140,7 @@ class VersionedStore:
             df.write.mode("errorifexists").parquet(self.table_path(version, attempt, name))
         names = list(dict(tables)) + [name for name in parts if name not in dict(tables)]
         marker = spark.createDataFrame(
-            [(version, attempt, names, dt.datetime.now(dt.timezone.utc), parts)],
+            [(version, attempt, names, dt.datetime.now(dt.timezone.utc), parts, label)],
             _COMMIT_SCHEMA,
         )
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
