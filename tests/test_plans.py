@@ -37,3 +37,16 @@ def test_message_scan_reads_only_the_value(spark, small_root):
 def test_decode_parses_each_message_once(spark, small_root):
     text = _plan(plays.decode_plays(spark, small_root))
     assert text.count("parseJson") == 1
+
+
+def test_spread_only_repartitions_narrow_inputs(spark, small_root, work):
+    from earshot.sources.tables import read_messages, spread
+
+    narrow = spark.read.parquet(f"{small_root}/play_messages.parquet").coalesce(1)
+    assert "RoundRobinPartitioning" in _plan(spread(narrow))
+    folder = f"{work}/wide"
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{small_root}/play_messages.parquet").repartition(cores * 2).write.parquet(
+        f"{folder}/play_messages.parquet"
+    )
+    assert "RoundRobinPartitioning" not in _plan(read_messages(spark, folder))
