@@ -104,3 +104,24 @@ def test_publish_writes_every_play(spark, small_root, work):
     out = I.publish_plays(spark, small_root, f"{work}/topic")
     assert out.count() == I.stamp_user(spark, small_root).count()
     assert dict(out.dtypes)["value"] == "binary"
+
+
+def test_ingest_skips_published_files_and_keeps_duplicates(spark, work):
+    # Invented export files: two uploads with identical content, later a third one.
+    content = json.dumps([{"endTime": "2024-01-02 03:04", "artistName": "A", "trackName": "T", "msPlayed": 5}])
+    first = [
+        (1, "u1", "exports/u1/a.json", None, content),
+        (2, "u1", "exports/u1/a (1).json", None, content),
+    ]
+    root = f"{work}/tables"
+    _files(spark, first).write.parquet(f"{root}/history_files.parquet")
+    state = f"{work}/state"
+    out = I.history_ingest_job(spark, root, state)
+    assert sorted((r["file_id"], r["pos"]) for r in out.collect()) == [(1, 0), (2, 0)]
+    assert I.history_ingest_job(spark, root, state).count() == 2
+
+    later = first + [(3, "u2", "exports/u2/a.json", None, content)]
+    root2 = f"{work}/tables2"
+    _files(spark, later).write.parquet(f"{root2}/history_files.parquet")
+    out = I.history_ingest_job(spark, root2, state)
+    assert sorted((r["file_id"], r["user_id"]) for r in out.collect()) == [(1, "u1"), (2, "u1"), (3, "u2")]
