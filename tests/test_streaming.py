@@ -134,3 +134,24 @@ def test_dedup_stream_merges_late_copies_once(spark, work):
     assert tracks() == {"a": 11}
     run()
     assert tracks() == {"a": 11}
+
+
+def test_update_stream_writes_only_changed_totals(spark, work):
+    folder, state = f"{work}/topic", f"{work}/state"
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{folder}/*")
+        return jobs.start_update_totals(stream, state)
+
+    _write_batch(spark, folder, "b0", [("a", "2024-06-01 10:00", 1), ("b", "2024-06-01 10:00", 5)], 0)
+    run()
+    _write_batch(spark, folder, "b1", [("b", "2024-06-02 10:00", 7)], 2)
+    run()
+    changes = spark.read.parquet(f"{state}/changes")
+    # Spark may run a no-data batch between the two (to advance the watermark).
+    last = changes.agg({"batch_id": "max"}).first()[0]
+    second = {(r["level"], r["user_id"]) for r in changes.where(f"batch_id = {last}").collect()}
+    assert second == {("track", "b"), ("artist", "b"), ("listener", "b")}
+    latest = {(r["level"], r["user_id"]): r["total_ms"] for r in jobs.latest_changes(changes).collect()}
+    assert latest[("listener", "a")] == 1 and latest[("listener", "b")] == 12
+    assert latest[("track", "b")] == 12
