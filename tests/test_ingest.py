@@ -14,7 +14,10 @@ from earshot.sources import exports
 from oracle import diff, duck, duck_rows, spark_rows
 
 
-@pytest.mark.parametrize("name", ["history_scan", "export_rejects", "stamp_user"])
+@pytest.mark.parametrize(
+    "name",
+    ["history_scan", "export_rejects", "stamp_user", "encode_plays", "publish_plays", "history_ingest_job"],
+)
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference(spark, small_root, odd_root, which, name):
     root = small_root if which == "small" else odd_root

@@ -16,6 +16,7 @@ QUERIES = [
     "serving_scan",
     "consistent_serving_publish",
     "incremental_totals_merge",
+    "latest_complete_snapshot",
 ]
 
 
