@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.decode import rows_where
 from earshot.llm.common import WORD, staged
 
 SYMBOLS = "#*$%&|<>"
@@ -115,11 +116,14 @@ def keep_good(docs: DataFrame, host: str = "source", max_host_failures: float =
     """The rows of ``docs`` that ``judge`` keeps, with all their columns.
 
     The second pass over the texts repeats the rules in place and looks up the
-    few hosts that are rejected, so no text is shuffled.
+    few hosts that are rejected, so no text is shuffled. Poor documents leave
+    through a generator: a filter would be pushed below the measures and would
+    repeat them for every word.
     """
     measured = measure(docs.select("text", F.col(host).alias("host"))).withColumn("base_failed", failed_rules())
     rates = host_rates(staged(measured.select("host", "base_failed"), "measures"), "host")
     rejected = staged(rates.where(F.col("rate") > max_host_failures), "rejected-hosts")
     row = F.struct(*docs.columns).alias("row")
-    again = measure(docs.select(row, "text", F.col(host).alias("host"))).where(~failed_rules())
-    return again.join(rejected, "host", "left_anti").select("row.*")
+    again = measure(docs.select(row, "text", F.col(host).alias("host"))).withColumn("base_failed", failed_rules())
+    good = rows_where(again, ~F.col("base_failed"), ["host", "row"])
+    return good.join(rejected, "host", "left_anti").select("row.*")
