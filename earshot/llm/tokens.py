@@ -1,8 +1,11 @@
 """Token counts: every distinct pre-token is tokenised once and joined to the documents that hold it.
 
 A tokenizer first splits a text into pre-tokens and encodes each on its own, so
-a document's token count is the sum over its pre-tokens. Texts repeat a small
-set of pre-tokens, so most of the work is saved, and no token ids are kept.
+a document's token count is the sum over its pre-tokens. Texts repeat their
+pre-tokens, so most of the work is saved, and no token ids are kept. Each task
+keeps the counts of the pre-tokens it has met and joins them to its own
+documents. One dictionary for the whole corpus would save a few more encodings
+but would have to shuffle more than the texts themselves.
 """
 
 from __future__ import annotations
@@ -11,18 +14,18 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.common import staged
-
 # Unicode's white space, which byte-level tokenizers split at. An encoded piece
 # is a run of other characters with at most one space before it, or white space.
 SPACE = r"\t-\r \x85\xa0  -     　"
+KNOWN_PIECES = 1 << 20
+ROWS_AT_ONCE = 500
 PIECE = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 
 
@@ -42,82 +45,59 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def _special_strings(definition: str) -> list[str]:
-    added = load_tokenizer(definition).get_added_tokens_decoder().values()
-    return sorted((token.content for token in added), key=len, reverse=True)
-
-
-def _postings(specials: list[str]):
-    """A task that turns each batch of documents into its pre-tokens and where they occur."""
-    split = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
-    piece = re.compile(PIECE)
-
-    def pieces(text: str) -> list[str]:
-        if split is None or not split.search(text):
-            return piece.findall(text)
-        parts = split.split(text)  # every second part is a special string
-        return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else piece.findall(part))]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code: defaultdict[str, int] = defaultdict()
-            code.default_factory = code.__len__
-            texts, size = batch.column("text"), len(batch)
-            coded = []
-            for row in range(size):
-                found = pieces(texts[row].as_py() or "")
-                own, times = np.unique(np.fromiter(map(code.__getitem__, found), np.int64, len(found)), return_counts=True)
-                coded.append((own * size + row, times))
-            if not code:
-                continue
-            key, times = (np.concatenate(x) for x in zip(*coded))
-            order = np.argsort(key)
-            key, times = key[order], times[order].astype(np.int32)
-            starts = np.searchsorted(key, np.arange(len(code) + 1) * size).astype(np.int32)
-            docs = batch.column("doc_id").take(pa.array(key % size))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(list(code), pa.string()),
-                    pa.ListArray.from_arrays(starts, docs),
-                    pa.ListArray.from_arrays(starts, pa.array(times)),
-                ],
-                names=["piece", "docs", "times"],
-            )
-
-    return run
-
-
-def _count(definition: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(definition)
-        for batch in batches:
-            encoded = tokenizer.encode_batch_fast(batch["piece"].tolist(), add_special_tokens=False)
-            yield batch.assign(tokens=[len(e) for e in encoded])
-
-    return run
+class PieceCounts:
+    """Token counts of texts, by pre-tokens that are encoded once and remembered, up to a bound."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = load_tokenizer(definition)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self.special = re.compile(f"({special})") if added else None
+        self.find = re.compile(PIECE).findall
+        self.forget()
+
+    def forget(self) -> None:
+        self.code: defaultdict[str, int] = defaultdict()
+        self.code.default_factory = self.code.__len__
+        self.tokens = np.zeros(0, np.int64)
+
+    def pieces(self, text: str) -> list[str]:
+        """Pre-tokens; a special token's string is one of its own."""
+        if self.special is None or not self.special.search(text):
+            return self.find(text)
+        parts = self.special.split(text)  # every second part is a special string
+        return [piece for k, part in enumerate(parts) for piece in ([part] if k % 2 else self.find(part))]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        if len(self.code) > KNOWN_PIECES:
+            self.forget()
+        known, coded = len(self.code), []
+        for text in texts:
+            pieces = self.pieces(text)
+            coded.append(np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces)))
+        new = self.tokenizer.encode_batch_fast(list(islice(self.code, known, None)), add_special_tokens=False)
+        self.tokens = np.append(self.tokens, np.fromiter(map(len, new), np.int64, len(new)))
+        return [int(self.tokens[codes].sum()) for codes in coded]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` for every document of ``docs(doc_id, text)``.
+    """``(doc_id, n_bytes, n_tokens)`` for every row of ``docs(doc_id, text)``.
 
     ``tokenizer_file`` is the JSON definition of a byte-level tokenizer. No
     begin or end tokens are added; strings of special tokens inside a text
-    count as the tokenizer handles them. A null text is empty. Rows that share
-    an id, null included, are parts of one document: their counts are added up.
+    count as the tokenizer handles them. A null text is empty. Repeated rows
+    and null ids each get a row.
     """
     definition = read_definition(tokenizer_file)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    postings = staged(
-        texts.mapInArrow(_postings(_special_strings(definition)), "piece string, docs array<long>, times array<int>"),
-        "pre-tokens",
-    )
-    counts = staged(
-        postings.select("piece").distinct().mapInPandas(_count(definition), "piece string, tokens long"), "piece-tokens"
-    )
-    found = (
-        postings.join(counts, "piece")
-        .select("tokens", F.explode(F.arrays_zip("docs", "times")).alias("at"))
-        .select(F.col("at.docs").alias("doc_id"), F.lit(0).cast("long").alias("bytes"), (F.col("tokens") * F.col("at.times")).alias("tokens"))
-    )
-    sizes = texts.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.lit(0).cast("long").alias("tokens"))
-    return found.unionByName(sizes).groupBy("doc_id").agg(F.sum("bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = PieceCounts(definition)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[start : start + ROWS_AT_ONCE]
+                yield rows[["doc_id", "n_bytes"]].assign(n_tokens=counts.count(rows["text"].tolist()))
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    return texts.mapInPandas(run, "doc_id long, n_bytes long, n_tokens long")
