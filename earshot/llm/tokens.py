@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # Unicode's white space, which byte-level tokenizers split at. An encoded piece
 # is a run of other characters with at most one space before it, or white space.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 KNOWN_PIECES = 1 << 20
 ROWS_AT_ONCE = 500
 PIECE = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
