@@ -14,7 +14,7 @@ integer. Rejects carry the first reason that applies: ``malformed``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.schemas import (
@@ -47,6 +47,26 @@ def field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
+def parse_json(text: Column) -> Column:
+    """A JSON text as VARIANT, or NULL unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value. So the text is parsed as the
+    first element of an array whose second is the text's own hash, which only
+    comes out in that place if the text holds exactly one value. An object may
+    repeat a key; the last one counts. The lambda keeps this to one parse.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(
+        F.array(both),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant")
+        ),
+    )
+    return F.get(whole, 0)
+
+
 def json_type(value: Column) -> Column:
     """Type tag of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), VOID (null)..."""
     return F.schema_of_variant(value)
@@ -70,12 +90,6 @@ def parse_end_time(text: Column) -> Column:
     return F.coalesce(minute, second)
 
 
-def string_field(doc: Column, name: str) -> Column:
-    """A field's text when the JSON value is a string, else NULL."""
-    value = field(doc, name)
-    return F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
-
-
 def whole_number(value: Column) -> Column:
     """True when a VARIANT value is a JSON integer that fits in 64 bits."""
     return json_type(value) == "BIGINT"
@@ -94,7 +108,7 @@ def classify_messages(messages: DataFrame, keep: list[str] | None = None) -> Dat
     keep = list(keep or [])
     raw = F.col("value").cast("string")
     parsed = messages.select(
-        F.col("msg_id").alias(MSG_ID), *keep, raw.alias("raw"), F.try_parse_json(raw).alias("doc")
+        F.col("msg_id").alias(MSG_ID), *keep, raw.alias("raw"), parse_json(raw).alias("doc")
     )
     doc = F.col("doc")
     fields = parsed.select(

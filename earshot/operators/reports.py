@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.decode import parse_json
 from earshot.schemas import (
     ARTIST,
     MAX_SAFE_JSON_INT,
@@ -135,7 +136,7 @@ def report_json(reports: DataFrame) -> DataFrame:
 
 
 def _parsed_report(report: Column) -> Column:
-    return F.when(report.rlike(_JSON_OBJECT_START), F.try_parse_json(report))
+    return F.when(report.rlike(_JSON_OBJECT_START), parse_json(report))
 
 
 def decode_report(stored: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ primary key.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from earshot.functions import decode
 from earshot.operators import audits, totals
 from earshot.schemas import ARTIST, MSG_ID, TOTAL, TRACK, USER
 from earshot.session import run_dir
-from earshot.sources.store import VersionedStore, stage_path
+from earshot.sources.store import Commit, VersionedStore, stage_path
 from earshot.sources.tables import REPORT_REQUESTS, read_messages, read_table
 
 TRACKS = "track_totals"
@@ -155,10 +156,11 @@ def serving_scan(spark: SparkSession, root: str, state: str | None = None) -> Da
     return store.read(spark, LISTENERS).join(requested, USER, "left_semi")
 
 
-def read_levels(spark: SparkSession, store: VersionedStore) -> DataFrame:
-    """The newest complete publication's three tables as one, tagged by level."""
+def read_levels(spark: SparkSession, store: VersionedStore, commit: Commit | None = None) -> DataFrame:
+    """One complete publication's three tables as one, tagged by level; by default the newest."""
+    commit = commit or store.commit(spark)
     return audits.tag_levels(
-        store.read(spark, TRACKS), store.read(spark, ARTISTS), store.read(spark, LISTENERS)
+        *[store.read(spark, name, commit=commit) for name in (TRACKS, ARTISTS, LISTENERS)]
     )
 
 
@@ -184,9 +186,9 @@ def latest_complete_snapshot(
     if store.latest(spark) is None:
         tracks = totals.track_totals(decode.plays(read_messages(spark, root)))
         store.publish(spark, total_tables(tracks))
-    version = store.latest(spark)[0]
-    return read_levels(spark, store).select(
-        F.lit(version).cast("long").alias("version"), "*"
+    commit = store.commit(spark)
+    return read_levels(spark, store, commit).select(
+        F.lit(commit.version).cast("long").alias("version"), "*"
     )
 
 
@@ -209,7 +211,8 @@ def merge_increment(
     refers to the untouched buckets' folders from earlier versions, so the
     cost of a merge follows the increment, not the stored table. The list of
     touched buckets (at most ``buckets`` numbers) is the only thing brought to
-    the driver.
+    the driver. The folders name the bucket count they were written with; after
+    a change of ``buckets`` the next merge deals the whole table anew.
 
     The increment id is recorded in the same commit marker as the merged
     buckets, so an increment is either fully applied and recorded or not at
@@ -226,12 +229,14 @@ def merge_increment(
         stage
     )
     inc = spark.read.parquet(stage)
-    touched = sorted(r[0] for r in inc.select("bucket").distinct().collect())
-    old_parts = {}
-    if latest is not None:
-        for path in latest.parts.get(TRACKS, []):
-            old_parts[int(path.rsplit("bucket=", 1)[1])] = path
-    stored_paths = [old_parts[b] for b in touched if b in old_parts]
+    touched = {r[0] for r in inc.select("bucket").distinct().collect()}
+    kept, stored_paths = {}, []
+    for path in latest.parts.get(TRACKS, []) if latest is not None else []:
+        named = re.search(r"of=(\d+)/bucket=(\d+)$", path)
+        if named and int(named[1]) == buckets and int(named[2]) not in touched:
+            kept[int(named[2])] = path
+        else:
+            stored_paths.append(path)
     merged = inc.drop("bucket")
     if stored_paths:
         stored = spark.read.parquet(*stored_paths).select(*keys, TOTAL)
@@ -239,9 +244,9 @@ def merge_increment(
 
     version = 0 if latest is None else latest.version + 1
     attempt = store.new_attempt()
-    folder = store.table_path(version, attempt, TRACKS)
-    parts = dict(old_parts)
-    if touched:
+    folder = f"{store.table_path(version, attempt, TRACKS)}/of={buckets}"
+    parts = dict(kept)
+    if touched or stored_paths:
         # Rebalance by bucket so each bucket is written by about one task (few
         # files), while adaptive execution still splits a bucket holding a hot
         # listener over several tasks.
@@ -251,7 +256,8 @@ def merge_increment(
             .write.partitionBy("bucket")
             .parquet(folder)
         )
-        parts.update({b: f"{folder}/bucket={b}" for b in touched})
+        written = spark.read.parquet(folder).select("bucket").distinct().collect()
+        parts.update({r[0]: f"{folder}/bucket={r[0]}" for r in written})
 
     store.publish(
         spark,

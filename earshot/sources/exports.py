@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.decode import field, whole_number
+from earshot.functions.decode import field, parse_json, whole_number
 from earshot.schemas import (
     ARTIST,
     END_TIME_TEXT,
@@ -39,7 +39,7 @@ def _elements(files: DataFrame) -> DataFrame:
     content = F.col("content")
     elements = F.when(
         content.rlike(_JSON_ARRAY_START),
-        F.try_variant_get(F.try_parse_json(content), "$", "array<variant>"),
+        F.try_variant_get(parse_json(content), "$", "array<variant>"),
     )
     return files.select("file_id", USER, "path", elements.alias("elements"))
 

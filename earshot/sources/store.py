@@ -147,10 +147,18 @@ class VersionedStore:
         return version
 
     def read(
-        self, spark: SparkSession, name: str, schema: T.StructType | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: T.StructType | None = None,
+        commit: Commit | None = None,
     ) -> DataFrame | None:
-        """A table of the newest committed version, or None before any commit."""
-        c = self.commit(spark)
+        """A table of the newest committed version, or None before any commit.
+
+        To read several tables of one publication, look up ``commit`` once and
+        pass it to each read: a newer publication may land in between.
+        """
+        c = commit or self.commit(spark)
         if c is None or name not in c.tables:
             return None
         reader = spark.read if schema is None else spark.read.schema(schema)

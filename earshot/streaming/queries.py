@@ -17,31 +17,43 @@ from earshot.schemas import MESSAGE_SCHEMA
 from earshot.session import run_dir
 from earshot.sources import topic
 from earshot.sources.store import VersionedStore
-from earshot.sources.tables import PLAY_MESSAGES
+from earshot.sources.tables import PLAY_MESSAGES, table_path
 from earshot.streaming import jobs
 
+# Files per micro-batch, so that a backlog does not become one batch.
+MAX_FILES = 256
+
 
 def topic_folder(
-    root: str, max_files_per_trigger: int | None = None, spread: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES
 ) -> topic.MessageFolder:
-    """The table folder's play messages as the stand-in for the play topic."""
+    """The table folder's play messages as the stand-in for the play topic.
+
+    A table stored as many files is read by several tasks, in micro-batches of
+    bounded size. One stored as a single file cannot be split, so its rows are
+    spread over the cores before decoding.
+    """
+    path = table_path(root, PLAY_MESSAGES)
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    name = f"{PLAY_MESSAGES}.parquet"
+    plain_file = [file.rsplit("/", 1)[1] for file in files] == [name]
     return topic.MessageFolder(
-        root,
-        file_glob=f"{PLAY_MESSAGES}.parquet",
+        root if plain_file else path,
+        file_glob=name if plain_file else None,  # the file source only reads folders
         max_files_per_trigger=max_files_per_trigger,
-        spread=spread,
+        spread=spark.sparkContext.defaultParallelism if len(files) == 1 else None,
     )
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
-    # The table is one file, which the file source reads in one task; spread
-    # each micro-batch over the cores before decoding.
-    cores = spark.sparkContext.defaultParallelism
-    return jobs.message_stream(spark, topic_folder(root, spread=cores))
+def _messages(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    return jobs.message_stream(spark, topic_folder(spark, root, max_files_per_trigger))
 
 
 def _serving(spark: SparkSession, state: str, table: str) -> DataFrame:
-    return VersionedStore(f"{state}/serving").read(spark, table)
+    served = VersionedStore(f"{state}/serving").read(spark, table)
+    if served is None:
+        raise RuntimeError(f"the stream published no {table}: the topic holds no messages")
+    return served
 
 
 def stream_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -52,10 +64,17 @@ def stream_totals(spark: SparkSession, root: str, state: str | None = None) -> D
 
 
 def stream_recovery(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Run, stop, and restart on the same checkpoint; the restart adds nothing."""
+    """Stop after the first micro-batch and restart on the same checkpoint, which does the rest.
+
+    Micro-batches are of one file here, so a table of several files is really
+    cut off midway.
+    """
     state = state or run_dir(spark, "stream_recovery")
-    jobs.start_totals(_messages(spark, root), state)
-    jobs.start_totals(_messages(spark, root), state)
+    first = jobs.start_totals(_messages(spark, root, 1), state, wait=False)
+    while first.isActive and first.lastProgress is None:
+        first.awaitTermination(0.1)
+    first.stop()
+    jobs.start_totals(_messages(spark, root, 1), state)
     return _serving(spark, state, TRACKS)
 
 

@@ -94,7 +94,7 @@ def test_many_small_batches_equal_one_batch(spark, small_root, work):
 
 
 def test_sink_error_fails_the_query(spark, small_root, work):
-    stream = Q.jobs.message_stream(spark, Q.topic_folder(small_root))
+    stream = Q.jobs.message_stream(spark, Q.topic_folder(spark, small_root))
 
     def broken(batch, batch_id):
         raise RuntimeError("sink unavailable")
