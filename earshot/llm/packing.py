@@ -11,8 +11,10 @@ emptiest of the other. If the fullest window overflows, one more is opened.
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from earshot.llm.tokens import load_tokenizer, read_definition
 
 END = 1
-PIECE = 256
+PIECE = 320
 GROUP_WINDOWS = 64
 SPARE = 6  # tokens left free per window for the imbalance that remains
 KNOWN_WORDS = 1 << 20
@@ -73,10 +75,23 @@ def even_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of texts. Words between white space are encoded once and remembered, up to a bound."""
+    """Token ids of texts. Words between white space are encoded once and remembered, up to a bound.
+
+    Most words are plain letters with at most one full stop or comma behind.
+    They need no normalising or splitting beyond a look-up per letter, so they
+    go straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = load_tokenizer(definition)
+        self.letters = {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            normal = self.tokenizer.normalizer.normalize_str(letter)
+            if len(normal) == 1 and normal.isalpha():
+                parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+                self.letters[ord(letter)] = "".join(part for part, _ in parts)
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]?)").fullmatch
+        self.marks = {mark: self._encode([mark])[0] for mark in (".", ",")} | {"": []}
         self.forget()
 
     def forget(self) -> None:
@@ -84,18 +99,34 @@ class Encoder:
         self.code.default_factory = self.code.__len__
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        encoded, others, model = [], [], self.tokenizer.model
+        for place, word in enumerate(words):
+            if found := self.plain(word):
+                letters, mark = found.groups()
+                encoded.append([t.id for t in model.tokenize(letters.translate(self.letters))] + self.marks[mark])
+            else:
+                encoded.append([])
+                others.append(place)
+        for place, ids in zip(others, self._encode([words[place] for place in others])):
+            encoded[place] = ids
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum()))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, then the end token."""
         if len(self.code) > KNOWN_WORDS:
             self.forget()
-        known = len(self.code)
-        words = [text.split() for text in texts]  # at ASCII white space
-        coded = [np.fromiter(map(self.code.__getitem__, w), np.int64, len(w)) for w in words]
-        new = [word.decode() for word in list(self.code)[known:]] if len(self.code) > known else []
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, lengths.sum())])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        known, coded = len(self.code), []
+        for text in texts:
+            words = text.split()  # at ASCII white space
+            coded.append(np.fromiter(map(self.code.__getitem__, words), np.int64, len(words)))
+        self._learn([word.decode() for word in islice(self.code, known, None)])
         return [np.append(self._ids_of(codes), np.uint32(END)) for codes in coded]
 
     def _ids_of(self, codes: np.ndarray) -> np.ndarray:
