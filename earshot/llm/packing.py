@@ -141,16 +141,14 @@ class Packer:
     def __init__(self, capacity: int, task: int) -> None:
         self.capacity, self.sequence = capacity, task << 36
         self.pieces: list[tuple] = []
+        self.full: list[tuple] = []
         self.tokens = 0
 
     def add(self, doc_id: int, ids: np.ndarray) -> Iterator[pd.DataFrame]:
-        """Take in a document; yields rows whenever windows are full."""
+        """Take in a document; yields the rows of every group of pieces that it completes."""
         whole = len(ids) // self.capacity * self.capacity
-        full = []
         for start in range(0, whole, self.capacity):
-            full.append((doc_id, start, ids[start : start + self.capacity], len(ids)))
-        if full:
-            yield self._rows(full, np.arange(len(full)))
+            self.full.append((doc_id, start, ids[start : start + self.capacity], len(ids)))
         room = GROUP_WINDOWS * (self.capacity - SPARE)
         start = whole
         while start < len(ids):
@@ -161,6 +159,11 @@ class Packer:
             if self.tokens == room:
                 yield self.flush()
 
+    def whole_windows(self) -> pd.DataFrame:
+        """The rows of the windows that single documents fill, since the last call."""
+        full, self.full = self.full, []
+        return self._rows(full, np.arange(len(full)))
+
     def flush(self) -> pd.DataFrame:
         """The rows of the pieces still held."""
         sizes = np.array([len(ids) for _, _, ids, _ in self.pieces], np.int64)
@@ -210,8 +213,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
                 rows = []
                 for doc_id, encoded in zip(ids[start : start + 500], encoder.encode(texts[start : start + 500])):
                     rows += packer.add(doc_id, encoded)
-                if rows:
-                    yield pd.concat(rows, ignore_index=True)
+                yield pd.concat([packer.whole_windows(), *rows], ignore_index=True)
         if packer.pieces:
             yield packer.flush()
 
