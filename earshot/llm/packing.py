@@ -213,7 +213,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
                 rows = []
                 for doc_id, encoded in zip(ids[start : start + 500], encoder.encode(texts[start : start + 500])):
                     rows += packer.add(doc_id, encoded)
-                yield pd.concat([packer.whole_windows(), *rows], ignore_index=True)
+                if packer.full:
+                    rows.append(packer.whole_windows())
+                if rows:
+                    yield pd.concat(rows, ignore_index=True)
         if packer.pieces:
             yield packer.flush()
 

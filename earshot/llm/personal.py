@@ -239,7 +239,9 @@ def train(docs: DataFrame, sample_docs: int = 4000, examples: int = 400) -> Fiel
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"region": [t[a:b] for t in batch["text"] for a, b in regions(t) if b - a <= 200]})
+            found = [t[a:b] for t in batch["text"] for a, b in regions(t) if b - a <= 200]
+            if found:
+                yield pd.DataFrame({"region": found})
 
     found = drawn.select("text").mapInPandas(run, "region string").distinct()
     return fit([row.region for row in found.orderBy(F.xxhash64("region"), "region").limit(examples).collect()])
