@@ -8,7 +8,9 @@ row count and always keeps the played names.
 
 No join is hinted: Spark broadcasts the index when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks it at
-run time) and shuffles both sides otherwise, so a large catalog is safe.
+run time) and shuffles both sides otherwise. The plans write the index first: a
+shuffle then lies directly under both sides, which lets adaptive execution
+split the rows of a very popular artist over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.ranking import rank_within_listener
 from earshot.schemas import ARTIST, RANK, TOTAL, TRACK, USER
 
 # White space removed around a name before matching.
@@ -102,6 +105,20 @@ def enrich_tracks(top: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def listener_genres(artist_totals: DataFrame, index: DataFrame) -> DataFrame:
+    """Each listener's time per genre, ranked; an artist's time counts for each of its genres."""
+    genres = index.select("match_key", F.array_distinct(F.array_compact("genres")).alias("genres"))
+    per_genre = (
+        artist_totals.withColumn("match_key", match_key(F.col(ARTIST)))
+        .join(genres, "match_key")
+        .select(USER, F.explode("genres").alias("genre"), TOTAL)
+        .groupBy(USER, "genre")
+        .agg(F.sum(TOTAL).alias(TOTAL))
+    )
+    order = [F.col(TOTAL).desc_nulls_last(), F.col("genre")]
+    return rank_within_listener(per_genre, order, None).select(USER, RANK, "genre", TOTAL)
+
+
 def profile_names(reports: DataFrame, profiles: DataFrame) -> DataFrame:
     """The analysed listener's display name and country, NULL without a profile."""
     return reports.select(USER).join(

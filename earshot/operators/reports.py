@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.decode import parse_json
@@ -139,8 +139,13 @@ def _parsed_report(report: Column) -> Column:
     return F.when(report.rlike(_JSON_OBJECT_START), parse_json(report))
 
 
-def decode_report(stored: DataFrame) -> DataFrame:
-    """Stored report text back to the nested shape; non-objects are skipped."""
+def decode_report(stored: DataFrame, keep: list[str] | None = None, skip: bool = True) -> DataFrame:
+    """Stored report text back to the nested shape, with the columns named in ``keep``.
+
+    Reports that are not JSON objects are skipped or, without ``skip``, come
+    out with empty lists and a NULL total.
+    """
+    keep = list(keep or [])
     doc = F.col("doc")
     track_type = f"array<struct<{WIRE_TRACK}:string,{WIRE_ARTIST}:string,{WIRE_TOTAL}:bigint>>"
     artist_type = f"array<struct<{WIRE_ARTIST}:string,{WIRE_TOTAL}:bigint>>"
@@ -154,11 +159,12 @@ def decode_report(stored: DataFrame) -> DataFrame:
         F.array().cast(artist_type),
     )
     totals = F.try_variant_get(doc, f"$.{REPORT_TOTAL}", total_type)
+    parsed = stored.select(USER, *keep, _parsed_report(F.col("report")).alias("doc"))
     return (
-        stored.select(USER, _parsed_report(F.col("report")).alias("doc"))
-        .where(doc.isNotNull())
+        (parsed.where(doc.isNotNull()) if skip else parsed)
         .select(
             USER,
+            *keep,
             F.transform(
                 tracks,
                 lambda t, i: F.struct(
@@ -210,6 +216,36 @@ def fresh_reports(
     )
 
 
+def freshness_audit(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """For every request, the newest report stored for that id by then, and its age in seconds.
+
+    Requests and reports are lined up by time within each listener and day. A
+    day's first requests take over the newest report of earlier days, so even
+    the busiest listener is spread over as many groups as there are days.
+    """
+    events = (
+        requests.select("request_id", F.col("requested_uid").alias(USER), "requested_at", F.col("requested_at").alias("at"))
+        .unionByName(
+            stored.where(F.col(USER) != "").select(USER, "computed_at", F.col("computed_at").alias("at")),
+            allowMissingColumns=True,
+        )
+        .withColumn("day", F.to_date("at"))
+    )
+    days = events.groupBy(USER, "day").agg(F.max("computed_at").alias("newest"))
+    earlier = Window.partitionBy(USER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(USER, "day", F.max("newest").over(earlier).alias("before"))
+    # Events of the same moment count as one, so a report serves a request of its own moment.
+    so_far = Window.partitionBy(USER, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    age = F.unix_micros("requested_at") - F.unix_micros("computed_at")
+    return (
+        events.withColumn("within", F.max("computed_at").over(so_far))
+        .where(F.col("requested_at").isNotNull())
+        .join(before, [USER, "day"], "left")
+        .select("request_id", USER, "requested_at", F.coalesce("within", "before").alias("computed_at"))
+        .withColumn("age_seconds", F.floor(age / 1_000_000))
+    )
+
+
 def known_listeners(history_files: DataFrame) -> DataFrame:
     """Listener ids that own an uploaded history (any content)."""
     return history_files.select(USER).where(

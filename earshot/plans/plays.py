@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import decode, display
-from earshot.operators import audits, ranking, snapshots, totals
+from earshot.operators import audits, calendar, ranking, snapshots, totals
 from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
-from earshot.session import run_dir
+from earshot.session import run_dir, staged
 from earshot.sources.store import VersionedStore
 from earshot.sources.tables import read_messages
 
@@ -157,6 +157,27 @@ def user_total(spark: SparkSession, root: str, uid: str | None = None) -> DataFr
     return _listener_slice(spark, root, "listener", uid)
 
 
+def daily_listening(spark: SparkSession, root: str) -> DataFrame:
+    """Time played per listener and calendar day."""
+    return calendar.daily_listening(plays(spark, root))
+
+
+def yearly_recap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's year in review: time, favourites and newly found artists."""
+    return calendar.yearly_recap(plays(spark, root))
+
+
+def forgotten_favourites(
+    spark: SparkSession,
+    root: str,
+    quiet_days: int = calendar.QUIET_DAYS,
+    k: int = ranking.DEFAULT_TOP_K,
+) -> DataFrame:
+    """Each listener's most-played tracks among those not played for half a year."""
+    tracks = staged(calendar.last_plays(plays(spark, root)), "last-plays")
+    return calendar.forgotten_favourites(tracks, quiet_days, k)
+
+
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals at any level that would overflow a 32-bit integer column."""
     return audits.overflow_totals(*all_levels(spark, root))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from earshot.functions import decode
 from earshot.operators import enrich, ranking, reports, skew, totals
 from earshot.schemas import ARTIST, END_TIME, MS, TRACK, USER
-from earshot.session import run_dir
+from earshot.session import run_dir, staged
 from earshot.sources.tables import (
     CACHED_REPORTS,
     HISTORY_FILES,
@@ -91,9 +91,19 @@ def stale_listeners(
     )
 
 
+def report_freshness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How old the listener's stored report was at every request."""
+    return reports.freshness_audit(
+        read_table(spark, root, REPORT_REQUESTS), read_table(spark, root, CACHED_REPORTS)
+    )
+
+
 def reports_for(plays: DataFrame, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
-    """Nested reports of every listener in ``plays``, from one decode."""
-    tracks = totals.track_totals(plays)
+    """Nested reports of every listener in ``plays``.
+
+    The track totals are written once, and all parts of the report read them.
+    """
+    tracks = staged(totals.track_totals(plays), "track-totals")
     artists = totals.artist_totals_from_tracks(tracks)
     listeners = totals.listener_totals_from_artists(artists)
     return reports.listener_report(

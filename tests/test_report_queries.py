@@ -16,6 +16,7 @@ QUERIES = [
     "stale_listeners",
     "enrich_user",
     "listener_report",
+    "report_freshness_audit",
 ]
 
 
