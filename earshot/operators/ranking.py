@@ -104,19 +104,3 @@ def check_listener_id(uid: str | None) -> str:
     if uid is None or uid == "":
         raise ValueError("a listener id is required and must not be empty")
     return uid
-
-
-def for_listener(df: DataFrame, uid: str) -> DataFrame:
-    """Rows of one listener, compared exactly. The filter reaches the scan."""
-    return df.where(F.col(USER) == F.lit(check_listener_id(uid)))
-
-
-def most_active_listener(plays: DataFrame) -> DataFrame:
-    """One row: the listener with the most plays (ties: smallest id)."""
-    return (
-        plays.groupBy(USER)
-        .agg(F.count(F.lit(1)).alias("plays"))
-        .orderBy(F.col("plays").desc(), F.col(USER).asc())
-        .limit(1)
-        .select(USER)
-    )

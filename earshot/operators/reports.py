@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.decode import parse_json
+from earshot.operators.calendar import day_of
 from earshot.schemas import (
     ARTIST,
     MAX_SAFE_JSON_INT,
@@ -229,7 +230,7 @@ def freshness_audit(requests: DataFrame, stored: DataFrame) -> DataFrame:
             stored.where(F.col(USER) != "").select(USER, "computed_at", F.col("computed_at").alias("at")),
             allowMissingColumns=True,
         )
-        .withColumn("day", F.to_date("at"))
+        .withColumn("day", day_of(F.col("at")))
     )
     days = events.groupBy(USER, "day").agg(F.max("computed_at").alias("newest"))
     earlier = Window.partitionBy(USER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -83,12 +83,15 @@ def publish_plays(
 
 
 def history_ingest_job(
-    spark: SparkSession, root: str, state: str | None = None
+    spark: SparkSession, root: str, state: str | None = None, kafka: topic.KafkaTopic | None = None
 ) -> DataFrame:
     """Quarantine unusable files and publish the plays of files not yet published.
 
-    ``state`` holds the quarantine and the message folder that stands in for
-    the topic. Returns every message in the topic after this run.
+    ``state`` holds the quarantine and a folder of the published messages. The
+    folder stands in for the topic, unless ``kafka`` names a real one: then the
+    messages go there first, and the folder records what was sent. A run that
+    stops between the two sends its files again. Returns every message
+    published so far.
     """
     state = state or run_dir(spark, "history_ingest_job")
     files = _files(spark, root)
@@ -100,5 +103,8 @@ def history_ingest_job(
     pending = files
     if published is not None:
         pending = files.join(published.select("file_id").distinct(), "file_id", "left_anti")
-    topic.publish(_as_messages(exports.encode_plays(pending)), folder)
+    messages = _as_messages(exports.encode_plays(pending))
+    if kafka is not None:
+        topic.publish(messages, kafka)
+    topic.publish(messages, folder)
     return spark.read.parquet(folder).select(*_MESSAGE_COLUMNS)

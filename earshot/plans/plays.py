@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import decode, display
 from earshot.operators import audits, calendar, ranking, snapshots, totals
+from earshot.plans import serving
 from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
 from earshot.session import run_dir, staged
 from earshot.sources.store import VersionedStore
@@ -110,51 +111,53 @@ def ranked_page(spark: SparkSession, root: str, pages: int = 3) -> DataFrame:
     return ranking.ranked_page(tracks, totals.artist_totals_from_tracks(tracks), pages)
 
 
-def _listener_slice(spark: SparkSession, root: str, level: str, uid: str | None) -> DataFrame:
-    """Totals at ``level`` of one listener; by default of the most active one.
+Stored = serving.JdbcTarget | VersionedStore
 
-    With an explicit id the filter is applied to the plays before any
-    aggregation. Without one, track totals carry their play counts, the most
-    active listener is found from those (much smaller) totals, and the same
-    aggregate is reused for the answer, so the messages are decoded once.
+
+def _of_listener(
+    spark: SparkSession, root: str, uid: str | None, stored: Stored | None, level: str
+) -> DataFrame:
+    """One listener's totals at ``level``: from stored totals if given, else from the plays.
+
+    Without an id, the plays are counted along with the track totals, which are
+    written once; the busiest listener and the answer both come from there.
     """
+    *names, total = serving.LEVEL_COLUMNS[level]
+    if stored is not None:
+        ranking.check_listener_id(uid)
+        return serving.read_totals(spark, stored, (level,))[0].where(F.col(USER) == F.lit(uid))
     if uid is not None:
         ranking.check_listener_id(uid)
-        sliced = plays(spark, root).where(F.col(USER) == F.lit(uid))
-        tracks = totals.track_totals(sliced)
-    else:
-        counted = plays(spark, root).groupBy(USER, TRACK, ARTIST).agg(
-            F.sum(MS).alias(TOTAL), F.count(F.lit(1)).alias("plays")
-        )
-        busiest = (
-            counted.groupBy(USER)
-            .agg(F.sum("plays").alias("plays"))
-            .orderBy(F.col("plays").desc(), F.col(USER).asc())
-            .limit(1)
-            .select(USER)
-        )
-        tracks = counted.join(busiest, USER, "left_semi").select(USER, TRACK, ARTIST, TOTAL)
-    if level == "track":
-        return tracks
-    artists = totals.artist_totals_from_tracks(tracks)
-    if level == "artist":
-        return artists
-    return totals.listener_totals_from_artists(artists)
+        own = plays(spark, root).where(F.col(USER) == F.lit(uid))
+        return own.groupBy(*names).agg(F.sum(MS).alias(total))
+    counted = plays(spark, root).groupBy(USER, TRACK, ARTIST).agg(
+        F.sum(MS).alias(TOTAL), F.count(F.lit(1)).alias("plays")
+    )
+    counted = staged(counted, "counted-totals")
+    counts = counted.groupBy(USER).agg(F.sum("plays").alias("plays"))
+    busiest = counts.orderBy(F.col("plays").desc(), F.col(USER)).limit(1)
+    return counted.join(busiest.select(USER), USER, "left_semi").groupBy(*names).agg(F.sum(TOTAL).alias(total))
 
 
-def user_tracks(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+def user_tracks(
+    spark: SparkSession, root: str, uid: str | None = None, stored: Stored | None = None
+) -> DataFrame:
     """All track totals of one listener (default: the one with the most plays)."""
-    return _listener_slice(spark, root, "track", uid)
+    return _of_listener(spark, root, uid, stored, serving.TRACKS)
 
 
-def user_artists(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+def user_artists(
+    spark: SparkSession, root: str, uid: str | None = None, stored: Stored | None = None
+) -> DataFrame:
     """All artist totals of one listener (default: the one with the most plays)."""
-    return _listener_slice(spark, root, "artist", uid)
+    return _of_listener(spark, root, uid, stored, serving.ARTISTS)
 
 
-def user_total(spark: SparkSession, root: str, uid: str | None = None) -> DataFrame:
+def user_total(
+    spark: SparkSession, root: str, uid: str | None = None, stored: Stored | None = None
+) -> DataFrame:
     """One listener's total listening time, zero or one row."""
-    return _listener_slice(spark, root, "listener", uid)
+    return _of_listener(spark, root, uid, stored, serving.LISTENERS)
 
 
 def daily_listening(spark: SparkSession, root: str) -> DataFrame:

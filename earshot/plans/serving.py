@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import decode
-from earshot.operators import audits, totals
+from earshot.operators import audits, ranking, reports, skew, totals
 from earshot.schemas import ARTIST, MSG_ID, TOTAL, TRACK, USER
 from earshot.session import run_dir
 from earshot.sources.store import Commit, VersionedStore, stage_path
@@ -32,6 +32,12 @@ ARTISTS = "artist_totals"
 LISTENERS = "listener_totals"
 QUARANTINE = "rejected_messages"
 
+LEVEL_COLUMNS = {
+    TRACKS: [USER, TRACK, ARTIST, TOTAL],
+    ARTISTS: [USER, ARTIST, TOTAL],
+    LISTENERS: [USER, TOTAL],
+}
+
 UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
 MERGE_CUTOFF = dt.datetime(2024, 7, 16, tzinfo=UTC)
@@ -71,6 +77,27 @@ def write_jdbc(tables: dict[str, DataFrame], target: JdbcTarget) -> None:
         )
 
 
+def read_totals(
+    spark: SparkSession, stored: VersionedStore | JdbcTarget, levels: tuple[str, ...] = (TRACKS, ARTISTS, LISTENERS)
+) -> list[DataFrame]:
+    """The stored total tables at ``levels``, all of one publication.
+
+    Filters on them reach the Parquet scan or the database. A database shows
+    each table as it is when it is read, so publish there only between runs.
+    """
+    if isinstance(stored, JdbcTarget):
+        names = dict(stored.table_names)
+        # Databases differ in the case of column names; Spark resolves either.
+        return [
+            spark.read.jdbc(stored.url, names[level], properties=dict(stored.properties)).select(*LEVEL_COLUMNS[level])
+            for level in levels
+        ]
+    commit = stored.commit(spark)
+    if commit is None:
+        raise ValueError(f"{stored.root} holds no published totals")
+    return [stored.read(spark, level, commit=commit) for level in levels]
+
+
 def tally_messages(messages: DataFrame, dedup: bool = False) -> DataFrame:
     """One pass over the messages yielding both track totals and rejects.
 
@@ -156,6 +183,26 @@ def serving_scan(spark: SparkSession, root: str, state: str | None = None) -> Da
     return store.read(spark, LISTENERS).join(requested, USER, "left_semi")
 
 
+def stored_report_job(
+    spark: SparkSession, root: str, stored: VersionedStore | JdbcTarget | None = None
+) -> DataFrame:
+    """Reports for all requested listeners of the stored totals, without reading any message.
+
+    Without ``stored``, the totals over all messages are published first.
+    """
+    if stored is None:
+        stored = VersionedStore(run_dir(spark, "stored_report_job"))
+        stored.publish(spark, total_tables(totals.track_totals(decode.plays(read_messages(spark, root)))))
+    tracks, artists, listeners = read_totals(spark, stored)
+    requested = read_table(spark, root, REPORT_REQUESTS).select(F.col("requested_uid").alias(USER))
+    requested = requested.where(F.col(USER) != "").distinct()
+    return reports.listener_report(
+        ranking.top_tracks(skew.salted_semi_join(tracks, requested, USER, [TRACK, ARTIST])),
+        ranking.top_artists(skew.salted_semi_join(artists, requested, USER, [ARTIST])),
+        listeners.join(requested, USER, "left_semi"),
+    )
+
+
 def read_levels(spark: SparkSession, store: VersionedStore, commit: Commit | None = None) -> DataFrame:
     """One complete publication's three tables as one, tagged by level; by default the newest."""
     commit = commit or store.commit(spark)

@@ -33,10 +33,6 @@ REPORT_TRACKS = "top_songs"
 REPORT_ARTISTS = "top_artist"
 REPORT_TOTAL = "total_ms_played"
 
-PLAY_KEY = [USER, END_TIME, ARTIST, TRACK, MS]
-TRACK_KEY = [USER, TRACK, ARTIST]
-ARTIST_KEY = [USER, ARTIST]
-
 # A message as it lands from the play topic (or its offline folder copy).
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -48,16 +44,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-PLAY_SCHEMA = T.StructType(
-    [
-        T.StructField(USER, T.StringType()),
-        T.StructField(END_TIME, T.TimestampType()),
-        T.StructField(ARTIST, T.StringType()),
-        T.StructField(TRACK, T.StringType()),
-        T.StructField(MS, T.LongType()),
-    ]
-)
-
 IMAGE = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -83,15 +69,6 @@ RANKED_ARTIST = T.StructType(
     ]
 )
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField(USER, T.StringType()),
-        T.StructField("top_tracks", T.ArrayType(RANKED_TRACK)),
-        T.StructField("top_artists", T.ArrayType(RANKED_ARTIST)),
-        T.StructField(TOTAL, T.LongType()),
-    ]
-)
-
 # Largest integer a JSON reader using IEEE doubles represents exactly.
 MAX_SAFE_JSON_INT = 2**53 - 1
 # Largest value of a 32-bit signed integer column.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,39 +87,14 @@ def read_stream(spark: SparkSession, source: KafkaTopic | MessageFolder) -> Data
     return stream.repartition(source.spread) if source.spread else stream
 
 
-def read_batch(spark: SparkSession, source: KafkaTopic | MessageFolder) -> DataFrame:
-    """Everything currently in the topic, as a batch DataFrame."""
-    if isinstance(source, KafkaTopic):
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", source.bootstrap_servers)
-            .option("subscribe", source.topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-        )
-        for key, value in source.options:
-            reader = reader.option(key, value)
-        raw = reader.load()
-        return raw.select(
-            (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset"))
-            .alias("msg_id"),
-            F.col("partition").alias("topic_partition"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("broker_time"),
-            F.col("value"),
-        )
-    reader = spark.read.schema(MESSAGE_SCHEMA)
-    if source.file_glob:
-        reader = reader.option("pathGlobFilter", source.file_glob)
-    return reader.parquet(source.path)
-
-
 def publish(messages: DataFrame, target: KafkaTopic | str) -> None:
     """Append messages to the topic; any write error fails the call.
 
     ``messages`` has a ``value`` column (JSON text or bytes) and any
     bookkeeping columns, which a message folder keeps and Kafka drops. The
-    producer's own batching and retries replace hand-made send loops.
+    producer's own batching and retries replace hand-made send loops. A folder
+    is a topic of one partition: each message gets an offset above all earlier
+    ones, which is also its id. One publisher at a time may write to it.
     """
     if isinstance(target, KafkaTopic):
         writer = (
@@ -131,4 +107,21 @@ def publish(messages: DataFrame, target: KafkaTopic | str) -> None:
             writer = writer.option(key, value)
         writer.save()
         return
-    messages.write.mode("append").parquet(target)
+    offset = F.monotonically_increasing_id() + F.lit(_next_offset(messages.sparkSession, target))
+    messages.select(
+        "*",
+        offset.alias("msg_id"),
+        F.lit(0).alias("topic_partition"),
+        offset.alias("msg_offset"),
+        F.current_timestamp().alias("broker_time"),
+    ).write.mode("append").parquet(target)
+
+
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    try:
+        newest = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("msg_offset")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+    return 0 if newest is None else newest + 1

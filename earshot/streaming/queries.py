@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.plans.ingest import history_ingest_job
 from earshot.plans.serving import LISTENERS, QUARANTINE, TRACKS
 from earshot.schemas import MESSAGE_SCHEMA
 from earshot.session import run_dir
@@ -78,13 +79,47 @@ def stream_recovery(spark: SparkSession, root: str, state: str | None = None) ->
     return _serving(spark, state, TRACKS)
 
 
-def streaming_totals_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The totals and quarantine streams of the always-on job, run until caught up."""
+def keep_totals(
+    spark: SparkSession,
+    source: topic.KafkaTopic | topic.MessageFolder,
+    state: str,
+    trigger: jobs.Trigger = jobs.BOUNDED,
+) -> None:
+    """Run the totals and quarantine streams of a topic until both end.
+
+    With a processing interval as ``trigger`` they run until stopped. When
+    one of them fails, the other is stopped and the error is raised.
+    """
+    running = [
+        start(jobs.message_stream(spark, source), state, trigger=trigger, wait=False)
+        for start in (jobs.start_totals, jobs.start_rejects)
+    ]
+    try:
+        while any([not query.awaitTermination(1) for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
+
+
+def streaming_totals_job(
+    spark: SparkSession, root: str, state: str | None = None, trigger: jobs.Trigger = jobs.BOUNDED
+) -> DataFrame:
+    """The always-on job over the play messages; by default it ends when it has caught up."""
     state = state or run_dir(spark, "streaming_totals_job")
-    totals_query = jobs.start_totals(_messages(spark, root), state, wait=False)
-    rejects_query = jobs.start_rejects(_messages(spark, root), state, wait=False)
-    totals_query.awaitTermination()
-    rejects_query.awaitTermination()
+    keep_totals(spark, topic_folder(spark, root), state, trigger)
+    return _serving(spark, state, TRACKS)
+
+
+def exports_to_totals_job(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Publish all uploaded exports as messages, then stream those into the serving tables.
+
+    A run on an existing ``state`` publishes only new files and resumes the
+    streams where they stopped.
+    """
+    state = state or run_dir(spark, "exports_to_totals_job")
+    history_ingest_job(spark, root, state)
+    keep_totals(spark, topic.MessageFolder(f"{state}/topic", max_files_per_trigger=MAX_FILES), state)
     return _serving(spark, state, TRACKS)
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from earshot.plans.serving import JdbcTarget, write_jdbc
+from earshot.plans import plays
+from earshot.plans.serving import JdbcTarget, stored_report_job, write_jdbc
 
 DDL = {
     "track_totals": "CREATE TABLE track_totals (user_id VARCHAR(64) NOT NULL, "
@@ -60,3 +61,17 @@ def test_replace_keeps_keys(spark, derby):
     duplicate = spark.createDataFrame([("u1", 1)], "user_id string, total_ms long")
     with pytest.raises(Exception):
         duplicate.write.mode("append").jdbc(derby, "listener_totals", properties=props)
+
+
+def test_answers_come_from_the_database(spark, derby, work):
+    target = JdbcTarget(derby, properties=(("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"),))
+    write_jdbc(_tables(spark, 1), target)
+    own = plays.user_artists(spark, "no tables", "u1", target)
+    assert sorted(tuple(r) for r in own.collect()) == [("u1", "Alder", 5), ("u1", "Birch", 3)]
+    # The database, not Spark, picks out the listener's rows.
+    assert "PushedFilters: [*IsNotNull(USER_ID), *EqualTo(USER_ID,u1)]" in own._jdf.queryExecution().toString().replace("user_id", "USER_ID")
+    requests = spark.createDataFrame([(1, "u1"), (2, "u1"), (3, None), (4, "u2")], "request_id long, requested_uid string")
+    requests.write.parquet(f"{work}/report_requests.parquet")
+    (report,) = stored_report_job(spark, work, target).collect()
+    assert (report["user_id"], report["total_ms"]) == ("u1", 8)
+    assert [tuple(t) for t in report["top_tracks"]] == [(1, "Echo", "Alder", 5), (2, "Echo", "Birch", 3)]

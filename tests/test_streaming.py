@@ -18,6 +18,7 @@ QUERIES = [
     "stream_totals",
     "stream_recovery",
     "streaming_totals_job",
+    "exports_to_totals_job",
     "stream_late_plays",
     "stream_dedup_totals",
     "stream_top_tracks",
