@@ -36,6 +36,10 @@ MALFORMED = "malformed"
 NO_LISTENER = "no_listener"
 BAD_DURATION = "bad_duration"
 
+# The fields of a play, and those that totals need.
+PLAY = [USER, END_TIME, ARTIST, TRACK, MS]
+PLAY_TIME = [USER, ARTIST, TRACK, MS]
+
 # The two layouts of endTime: minutes with a space, seconds with a literal T.
 _MINUTE_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
 _SECOND_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
@@ -217,8 +221,6 @@ def decoded_with(messages: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def plays(messages: DataFrame) -> DataFrame:
-    """Accepted messages reduced to the five play fields."""
-    return rows_where(
-        classify_messages(messages), F.col("reason").isNull(), [USER, END_TIME, ARTIST, TRACK, MS]
-    )
+def plays(messages: DataFrame, fields: list[str] = PLAY) -> DataFrame:
+    """Accepted messages reduced to play fields. Fields that are not asked for are not decoded."""
+    return rows_where(classify_messages(messages), F.col("reason").isNull(), fields)

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from earshot.operators.ranking import rank_within_listener
 from earshot.schemas import ARTIST, RANK, TOTAL, TRACK, USER
 
-# White space removed around a name before matching.
-_SPACE = " \t\n\r\f\u000b"
+# Unicode's white space, which is removed around a name before matching.
+_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def match_key(name: Column) -> Column:

@@ -76,7 +76,7 @@ def settled_snapshots(
         / F.lit(86_400_000_000)
     ).cast("int")
     daily = (
-        plays.select(USER, MS, F.greatest(day, F.lit(-1)).alias("day"))
+        plays.select(USER, MS, F.least(F.greatest(day, F.lit(-1)), F.lit(polls)).alias("day"))
         .groupBy(USER, "day")
         .agg(
             F.count(F.lit(1)).alias("n"),

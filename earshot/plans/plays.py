@@ -32,9 +32,9 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_messages(spark, root)
 
 
-def plays(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded plays: accepted messages with the five play fields."""
-    return decode.plays(read_messages(spark, root))
+def plays(spark: SparkSession, root: str, fields: list[str] = decode.PLAY) -> DataFrame:
+    """Decoded plays: accepted messages with the play fields asked for."""
+    return decode.plays(read_messages(spark, root), fields)
 
 
 def decode_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -65,18 +65,19 @@ def dedup_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def track_totals(spark: SparkSession, root: str, dedup: bool = False) -> DataFrame:
     """Time played per listener, title and artist; with ``dedup``, over distinct plays."""
-    p = plays(spark, root)
-    return totals.track_totals(totals.distinct_plays(p) if dedup else p)
+    if dedup:
+        return totals.track_totals(totals.distinct_plays(plays(spark, root)))
+    return totals.track_totals(plays(spark, root, decode.PLAY_TIME))
 
 
 def artist_totals(spark: SparkSession, root: str) -> DataFrame:
     """Time played per listener and artist."""
-    return totals.artist_totals(plays(spark, root))
+    return totals.artist_totals(plays(spark, root, [USER, ARTIST, MS]))
 
 
 def listener_totals(spark: SparkSession, root: str) -> DataFrame:
     """Time played per listener."""
-    return totals.listener_totals(plays(spark, root))
+    return totals.listener_totals(plays(spark, root, [USER, MS]))
 
 
 def all_levels(spark: SparkSession, root: str):
@@ -128,9 +129,9 @@ def _of_listener(
         return serving.read_totals(spark, stored, (level,))[0].where(F.col(USER) == F.lit(uid))
     if uid is not None:
         ranking.check_listener_id(uid)
-        own = plays(spark, root).where(F.col(USER) == F.lit(uid))
+        own = plays(spark, root, decode.PLAY_TIME).where(F.col(USER) == F.lit(uid))
         return own.groupBy(*names).agg(F.sum(MS).alias(total))
-    counted = plays(spark, root).groupBy(USER, TRACK, ARTIST).agg(
+    counted = plays(spark, root, decode.PLAY_TIME).groupBy(USER, TRACK, ARTIST).agg(
         F.sum(MS).alias(TOTAL), F.count(F.lit(1)).alias("plays")
     )
     counted = staged(counted, "counted-totals")
@@ -188,7 +189,7 @@ def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles a listener played under several artists, which a title-only key would merge."""
-    return audits.shared_titles(plays(spark, root))
+    return audits.shared_titles(plays(spark, root, decode.PLAY_TIME))
 
 
 def rank_ties(spark: SparkSession, root: str) -> DataFrame:

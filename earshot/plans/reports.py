@@ -38,6 +38,7 @@ AS_OF = dt.datetime(2024, 8, 1, tzinfo=UTC)
 TTL_SECONDS = reports.DEFAULT_TTL_SECONDS
 
 _STORED_COLUMNS = ["request_id", USER, "computed_at", "report"]
+_STORED_SCHEMA = f"request_id long, {USER} string, computed_at timestamp, report string"
 
 
 def stored_reports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -54,11 +55,23 @@ def stored_reports(spark: SparkSession, root: str, store: str | None = None) ->
     return cached.unionByName(appended)
 
 
-def store_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The current stored report per listener: the newest row wins."""
-    return reports.current_reports(stored_reports(spark, root)).select(
-        USER, "request_id", "computed_at", "report"
-    )
+def append_reports(computed: DataFrame, store: str) -> None:
+    """Add report rows to an append-only store."""
+    computed.select(*_STORED_COLUMNS).write.mode("append").parquet(store)
+
+
+def store_reports(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Append the computed reports that the store lacks; returns each listener's newest.
+
+    The store lies under ``state``, a new folder by default. Nothing in it is
+    rewritten: an older report is passed over when reading.
+    """
+    store = f"{state or run_dir(spark, 'store_reports')}/reports"
+    append_reports(spark.createDataFrame([], _STORED_SCHEMA), store)
+    stored = spark.read.schema(_STORED_SCHEMA).parquet(store)
+    computed = read_table(spark, root, CACHED_REPORTS).select(*_STORED_COLUMNS)
+    append_reports(computed.join(stored, _STORED_COLUMNS, "left_anti"), store)
+    return reports.current_reports(spark.read.schema(_STORED_SCHEMA).parquet(store))
 
 
 def fresh_reports(
@@ -113,7 +126,7 @@ def reports_for(plays: DataFrame, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
 
 def listener_report(spark: SparkSession, root: str, k: int = ranking.DEFAULT_TOP_K) -> DataFrame:
     """One nested report per listener: ranked top tracks and artists and the total."""
-    return reports_for(decode.plays(read_messages(spark, root)), k)
+    return reports_for(decode.plays(read_messages(spark, root), decode.PLAY_TIME), k)
 
 
 def report_json(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +136,7 @@ def report_json(spark: SparkSession, root: str) -> DataFrame:
 
 def cached_report_decode(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's current stored report parsed back into the nested shape."""
-    return reports.decode_report(store_reports(spark, root))
+    return reports.decode_report(reports.current_reports(stored_reports(spark, root)))
 
 
 def enrich_user(spark: SparkSession, root: str) -> DataFrame:
@@ -193,9 +206,7 @@ def refresh_reports(
     answer_path = f"{state}/answers/{as_of.strftime('%Y%m%dT%H%M%S')}-{_run_id()}"
     answer_requests(spark, root, as_of, ttl, store).write.parquet(answer_path)
     written = spark.read.parquet(answer_path)
-    written.where(F.col("source") == "computed").select(*_STORED_COLUMNS).write.mode(
-        "append"
-    ).parquet(store)
+    append_reports(written.where(F.col("source") == "computed"), store)
     return written.select(USER, "source", "computed_at", "report")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import decode
 from earshot.operators import audits, ranking, reports, skew, totals
-from earshot.schemas import ARTIST, MSG_ID, TOTAL, TRACK, USER
+from earshot.schemas import ARTIST, END_TIME, MS, MSG_ID, TOTAL, TRACK, USER
 from earshot.session import run_dir
 from earshot.sources.store import Commit, VersionedStore, stage_path
 from earshot.sources.tables import REPORT_REQUESTS, read_messages, read_table
@@ -101,32 +101,23 @@ def read_totals(
 def tally_messages(messages: DataFrame, dedup: bool = False) -> DataFrame:
     """One pass over the messages yielding both track totals and rejects.
 
-    Accepted plays are summed per (listener, title, artist); each reject keeps
-    its own group keyed by its message id. With ``dedup`` the repeated plays
-    are removed first. Writing this tally once lets a job publish the totals
-    and the quarantine without decoding the messages twice.
+    Accepted plays are summed per (listener, title, artist); each reject is a
+    group of its own. All texts are grouping keys and only the sum is computed,
+    so messages are combined by hash and never sorted. With ``dedup`` the
+    repeated plays are removed first. Writing this tally once lets a job
+    publish the totals and the quarantine without decoding the messages twice.
     """
-    cls = decode.classify_messages(messages)
     rejected = F.col("reason").isNotNull()
-    keyed = cls.select(
-        F.when(rejected, F.col(MSG_ID)).alias("reject_id"),
-        F.when(rejected, F.col("reason")).alias("reason"),
-        F.when(rejected, F.col("raw")).alias("raw"),
-        F.when(~rejected, F.col(USER)).alias(USER),
-        F.when(~rejected, F.col("end_time")).alias("end_time"),
-        F.when(~rejected, F.col(TRACK)).alias(TRACK),
-        F.when(~rejected, F.col(ARTIST)).alias(ARTIST),
-        F.when(~rejected, F.col("ms_played")).alias("ms_played"),
+    names = [USER, TRACK, ARTIST]
+    kept = [MSG_ID, "raw"]
+    keyed = decode.classify_messages(messages).select(
+        "reason",
+        *[F.when(rejected, F.col(name)).alias(name) for name in kept],
+        *[F.when(~rejected, F.col(name)).alias(name) for name in (*names, MS, *([END_TIME] if dedup else []))],
     )
     if dedup:
-        keyed = keyed.dropDuplicates(
-            ["reject_id", USER, "end_time", TRACK, ARTIST, "ms_played"]
-        )
-    return keyed.groupBy("reject_id", USER, TRACK, ARTIST).agg(
-        F.sum("ms_played").alias(TOTAL),
-        F.first("reason", ignorenulls=True).alias("reason"),
-        F.first("raw", ignorenulls=True).alias("raw"),
-    )
+        keyed = keyed.distinct()
+    return keyed.groupBy("reason", *kept, *names).agg(F.sum(MS).alias(TOTAL))
 
 
 def batch_totals(
@@ -140,10 +131,8 @@ def batch_totals(
     stage = stage_path(stage_root or store.root, "tally")
     tally_messages(messages, dedup).write.parquet(stage)
     tally = spark.read.parquet(stage)
-    tracks = tally.where(F.col("reject_id").isNull()).select(USER, TRACK, ARTIST, TOTAL)
-    rejects = tally.where(F.col("reject_id").isNotNull()).select(
-        F.col("reject_id").alias(MSG_ID), "reason", "raw"
-    )
+    tracks = tally.where(F.col("reason").isNull()).select(USER, TRACK, ARTIST, TOTAL)
+    rejects = tally.where(F.col("reason").isNotNull()).select(MSG_ID, "reason", "raw")
     return store.publish(spark, {**total_tables(tracks), QUARANTINE: rejects})
 
 
@@ -164,7 +153,7 @@ def snapshot_sink(
 ) -> DataFrame:
     """Replace the three serving tables with the current full results."""
     store = VersionedStore(state or run_dir(spark, "snapshot_sink"))
-    tracks = totals.track_totals(decode.plays(read_messages(spark, root)))
+    tracks = totals.track_totals(decode.plays(read_messages(spark, root), decode.PLAY_TIME))
     store.publish(spark, total_tables(tracks))
     if jdbc is not None:
         write_jdbc({name: store.read(spark, name) for name in (TRACKS, ARTISTS, LISTENERS)}, jdbc)
@@ -175,7 +164,7 @@ def serving_scan(spark: SparkSession, root: str, state: str | None = None) -> Da
     """Stored listener totals of the requested listeners (exact id match)."""
     store = VersionedStore(state or run_dir(spark, "serving_scan"))
     if store.latest(spark) is None:
-        tracks = totals.track_totals(decode.plays(read_messages(spark, root)))
+        tracks = totals.track_totals(decode.plays(read_messages(spark, root), decode.PLAY_TIME))
         store.publish(spark, total_tables(tracks))
     requested = read_table(spark, root, REPORT_REQUESTS).select(
         F.col("requested_uid").alias(USER)
@@ -192,7 +181,7 @@ def stored_report_job(
     """
     if stored is None:
         stored = VersionedStore(run_dir(spark, "stored_report_job"))
-        stored.publish(spark, total_tables(totals.track_totals(decode.plays(read_messages(spark, root)))))
+        stored.publish(spark, total_tables(totals.track_totals(decode.plays(read_messages(spark, root), decode.PLAY_TIME))))
     tracks, artists, listeners = read_totals(spark, stored)
     requested = read_table(spark, root, REPORT_REQUESTS).select(F.col("requested_uid").alias(USER))
     requested = requested.where(F.col(USER) != "").distinct()
@@ -216,7 +205,7 @@ def consistent_serving_publish(
 ) -> DataFrame:
     """Publish the three tables under one version and read them back together."""
     store = VersionedStore(state or run_dir(spark, "consistent_serving_publish"))
-    tracks = totals.track_totals(decode.plays(read_messages(spark, root)))
+    tracks = totals.track_totals(decode.plays(read_messages(spark, root), decode.PLAY_TIME))
     store.publish(spark, total_tables(tracks))
     return read_levels(spark, store)
 
@@ -231,7 +220,7 @@ def latest_complete_snapshot(
     """
     store = VersionedStore(state or run_dir(spark, "latest_complete_snapshot"))
     if store.latest(spark) is None:
-        tracks = totals.track_totals(decode.plays(read_messages(spark, root)))
+        tracks = totals.track_totals(decode.plays(read_messages(spark, root), decode.PLAY_TIME))
         store.publish(spark, total_tables(tracks))
     commit = store.commit(spark)
     return read_levels(spark, store, commit).select(
@@ -331,9 +320,9 @@ def incremental_totals_merge(
     store = VersionedStore(state or run_dir(spark, "incremental_totals_merge"))
     messages = read_messages(spark, root)
     before = F.col("broker_time") < F.lit(cutoff)
-    base = totals.track_totals(decode.plays(messages.where(before)))
+    base = totals.track_totals(decode.plays(messages.where(before), decode.PLAY_TIME))
     merge_increment(spark, store, base, f"broker_time<{cutoff.isoformat()}")
-    increment = totals.track_totals(decode.plays(messages.where(~before)))
+    increment = totals.track_totals(decode.plays(messages.where(~before), decode.PLAY_TIME))
     increment_id = f"broker_time>={cutoff.isoformat()}"
     merge_increment(spark, store, increment, increment_id)
     merge_increment(spark, store, increment, increment_id)

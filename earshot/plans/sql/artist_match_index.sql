@@ -1,5 +1,5 @@
 WITH keyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS match_key, *
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS match_key, *
   FROM artist_catalog
 ), best AS (
   SELECT *, row_number() OVER (PARTITION BY match_key ORDER BY popularity DESC NULLS LAST, id) AS rn

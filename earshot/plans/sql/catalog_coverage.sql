@@ -1,5 +1,5 @@
 , akeyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS match_key, *
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS match_key, *
   FROM artist_catalog
 ), aidx AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -8,8 +8,8 @@
 ), atop AS (
   SELECT * FROM ranked_artists WHERE rank <= 20
 ), tkeyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS title_key,
-         lower(trim(artists[1].name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS artist_key,
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS title_key,
+         lower(regexp_replace(artists[1].name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS artist_key,
          *
   FROM track_catalog
 ), tidx AS (
@@ -24,15 +24,15 @@ SELECT t.user_id, t.rank, t.artist_name, t.total_ms, i.id AS artist_id, i.name A
        i.popularity, i.genres, i.images
 FROM atop t
 LEFT JOIN aidx i
-  ON i.match_key = lower(trim(t.artist_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+  ON i.match_key = lower(regexp_replace(t.artist_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))
 
 ), et AS (
 SELECT t.user_id, t.rank, t.track_name, t.artist_name, t.total_ms, i.id AS track_id,
        i.album.name AS album_name, i.album.images AS album_images, i.artists
 FROM ttop t
 LEFT JOIN tidx i
-  ON i.title_key = lower(trim(t.track_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
- AND i.artist_key = lower(trim(t.artist_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+  ON i.title_key = lower(regexp_replace(t.track_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))
+ AND i.artist_key = lower(regexp_replace(t.artist_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))
 
 )
 SELECT l.user_id,

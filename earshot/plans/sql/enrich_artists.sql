@@ -1,5 +1,5 @@
 , keyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS match_key, *
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS match_key, *
   FROM artist_catalog
 ), idx AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -12,4 +12,4 @@ SELECT t.user_id, t.rank, t.artist_name, t.total_ms, i.id AS artist_id, i.name A
        i.popularity, i.genres, i.images
 FROM top t
 LEFT JOIN idx i
-  ON i.match_key = lower(trim(t.artist_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+  ON i.match_key = lower(regexp_replace(t.artist_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))

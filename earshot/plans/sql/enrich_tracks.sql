@@ -1,6 +1,6 @@
 , keyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS title_key,
-         lower(trim(artists[1].name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS artist_key,
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS title_key,
+         lower(regexp_replace(artists[1].name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS artist_key,
          *
   FROM track_catalog
 ), idx AS (
@@ -15,5 +15,5 @@ SELECT t.user_id, t.rank, t.track_name, t.artist_name, t.total_ms, i.id AS track
        i.album.name AS album_name, i.album.images AS album_images, i.artists
 FROM top t
 LEFT JOIN idx i
-  ON i.title_key = lower(trim(t.track_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
- AND i.artist_key = lower(trim(t.artist_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+  ON i.title_key = lower(regexp_replace(t.track_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))
+ AND i.artist_key = lower(regexp_replace(t.artist_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'))

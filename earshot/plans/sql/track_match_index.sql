@@ -1,6 +1,6 @@
 WITH keyed AS (
-  SELECT lower(trim(name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS title_key,
-         lower(trim(artists[1].name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS artist_key,
+  SELECT lower(regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS title_key,
+         lower(regexp_replace(artists[1].name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS artist_key,
          *
   FROM track_catalog
 ), best AS (

@@ -12,7 +12,7 @@ listener as ``UID``, overwriting any id the record carried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.decode import field, parse_json, whole_number
@@ -88,6 +88,16 @@ def stamp_user(files: DataFrame) -> DataFrame:
     return owned_records(files).select("file_id", "pos", F.col(USER).alias(WIRE_UID))
 
 
+def _as_written(value: Column) -> Column:
+    """A JSON value that keeps its form as text: ``12.0`` must not turn into the integer ``12``.
+
+    A parsed number below 2^53 is a decimal only if it was written as a fraction.
+    """
+    number = F.try_variant_get(value, "$", "double")
+    fraction = F.schema_of_variant(value).startswith("DECIMAL") & (F.abs(number) < 2**53)
+    return F.when(fraction & (number == F.floor(number)), number.cast("variant")).otherwise(value)
+
+
 def encode_plays(files: DataFrame) -> DataFrame:
     """Each owned record as one JSON play message under the wire names.
 
@@ -97,10 +107,10 @@ def encode_plays(files: DataFrame) -> DataFrame:
     """
     rec = F.col("rec")
     message = F.struct(
-        field(rec, WIRE_END_TIME).alias(WIRE_END_TIME),
-        field(rec, WIRE_ARTIST).alias(WIRE_ARTIST),
-        field(rec, WIRE_TRACK).alias(WIRE_TRACK),
-        field(rec, WIRE_MS).alias(WIRE_MS),
+        *[
+            _as_written(field(rec, name)).alias(name)
+            for name in (WIRE_END_TIME, WIRE_ARTIST, WIRE_TRACK, WIRE_MS)
+        ],
         F.col(USER).alias(WIRE_UID),
     )
     return owned_records(files).select(

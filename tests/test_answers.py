@@ -6,10 +6,11 @@ import datetime as dt
 
 import pytest
 
+from earshot.functions import decode
 from earshot.operators import calendar, enrich, reports
 from earshot.plans import catalog, plays, reference_sql, serving
-from earshot.functions import decode
-from earshot.sources import topic
+from earshot.plans import reports as R
+from earshot.sources import exports, topic
 from earshot.sources.store import VersionedStore
 from earshot.streaming import queries as streams
 from helpers import UTC, messages, play
@@ -38,6 +39,30 @@ def test_lookups_read_the_store_only(spark, work):
         plays.user_total(spark, "no tables", "", store)
 
 
+def test_reports_are_appended_once(spark, odd_root, work):
+    first = spark_rows(R.store_reports(spark, odd_root, work))
+    stored = spark.read.parquet(f"{work}/reports").count()
+    assert spark_rows(R.store_reports(spark, odd_root, work)) == first
+    assert spark.read.parquet(f"{work}/reports").count() == stored > 0
+
+
+def test_a_second_refresh_computes_nothing(spark, odd_root, work):
+    first = R.refresh_reports(spark, odd_root, state=work)
+    assert first.where("source = 'computed'").count() > 0
+    second = R.refresh_reports(spark, odd_root, state=work)
+    assert second.where("source = 'computed'").count() == 0
+    assert spark_rows(second.drop("source")) == spark_rows(first.drop("source"))
+
+
+def test_numbers_keep_their_form(spark):
+    # Invented export: durations written as fractions, as a large number and as text.
+    texts = ["12.0", "1.5", "12", "123456789012345678901234", '"12"', "null"]
+    content = "[" + ",".join(f'{{"msPlayed": {text}}}' for text in texts) + "]"
+    files = spark.createDataFrame([(1, "u", "a.json", content)], "file_id long, user_id string, path string, content string")
+    values = [r["value"] for r in exports.encode_plays(files).orderBy("pos").collect()]
+    assert values == [f'{{"msPlayed":{text},"UID":"u"}}' for text in texts]
+
+
 def test_exports_reach_the_totals_once(spark, small_root, work):
     first = spark_rows(streams.exports_to_totals_job(spark, small_root, work))
     assert spark_rows(streams.exports_to_totals_job(spark, small_root, work)) == first
