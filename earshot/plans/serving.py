@@ -14,7 +14,6 @@ primary key.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +40,8 @@ LEVEL_COLUMNS = {
 UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
 MERGE_CUTOFF = dt.datetime(2024, 7, 16, tzinfo=UTC)
-# Listener-hash buckets of the stored track totals that merges rewrite.
-MERGE_BUCKETS = 16
+# Parts that merged totals may consist of before they are summed into one.
+MOST_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -228,84 +227,46 @@ def latest_complete_snapshot(
     )
 
 
-def bucket_of(key: str, buckets: int):
-    """The hash bucket of a listener id (NULL ids share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def merge_increment(
     spark: SparkSession,
     store: VersionedStore,
     increment: DataFrame,
     increment_id: str,
-    buckets: int = MERGE_BUCKETS,
+    most_parts: int = MOST_PARTS,
 ) -> bool:
-    """Add an increment's track totals into the stored ones; False if already applied.
-
-    The stored table is kept as one folder per listener-hash bucket. A merge
-    reads and rewrites only the buckets the increment touches; the commit
-    refers to the untouched buckets' folders from earlier versions, so the
-    cost of a merge follows the increment, not the stored table. The list of
-    touched buckets (at most ``buckets`` numbers) is the only thing brought to
-    the driver. The folders name the bucket count they were written with; after
-    a change of ``buckets`` the next merge deals the whole table anew.
-
-    The increment id is recorded in the same commit marker as the merged
-    buckets, so an increment is either fully applied and recorded or not at
-    all, and applying it again changes nothing.
+    """Add an increment's track totals to the stored ones; False if already applied.
+
+    The increment becomes one more part of the stored table, and
+    ``merged_totals`` sums the parts when it reads them. So a merge writes the
+    increment and nothing else, however large the table is. Once there are
+    ``most_parts`` parts, the next merge sums them all into a single one.
+
+    The increment id is recorded in the same commit marker as the new part, so
+    an increment is either applied and recorded or not at all, and applying it
+    again changes nothing.
     """
     if store.has_label(spark, increment_id):
         return False
     latest = store.commit(spark)
-    keys = [USER, TRACK, ARTIST]
-    # The increment is computed once into a stage folder; the touched buckets
-    # and the merge both read it from there.
-    stage = stage_path(store.root, "increment")
-    increment.select(*keys, TOTAL).withColumn("bucket", bucket_of(USER, buckets)).write.parquet(
-        stage
-    )
-    inc = spark.read.parquet(stage)
-    touched = {r[0] for r in inc.select("bucket").distinct().collect()}
-    kept, stored_paths = {}, []
-    for path in latest.parts.get(TRACKS, []) if latest is not None else []:
-        named = re.search(r"of=(\d+)/bucket=(\d+)$", path)
-        if named and int(named[1]) == buckets and int(named[2]) not in touched:
-            kept[int(named[2])] = path
-        else:
-            stored_paths.append(path)
-    merged = inc.drop("bucket")
-    if stored_paths:
-        stored = spark.read.parquet(*stored_paths).select(*keys, TOTAL)
-        merged = totals.merge_totals(stored, merged, keys)
-
-    version = 0 if latest is None else latest.version + 1
+    version, parts = (0, []) if latest is None else (latest.version + 1, latest.parts.get(TRACKS, []))
     attempt = store.new_attempt()
-    folder = f"{store.table_path(version, attempt, TRACKS)}/of={buckets}"
-    parts = dict(kept)
-    if touched or stored_paths:
-        # Rebalance by bucket so each bucket is written by about one task (few
-        # files), while adaptive execution still splits a bucket holding a hot
-        # listener over several tasks.
-        (
-            merged.withColumn("bucket", bucket_of(USER, buckets))
-            .hint("rebalance", "bucket")
-            .write.partitionBy("bucket")
-            .parquet(folder)
-        )
-        written = spark.read.parquet(folder).select("bucket").distinct().collect()
-        parts.update({r[0]: f"{folder}/bucket={r[0]}" for r in written})
-
+    part = store.table_path(version, attempt, TRACKS)
+    added = increment.select(*LEVEL_COLUMNS[TRACKS])
+    if len(parts) >= most_parts:
+        added, parts = totals.merge_totals(spark.read.parquet(*parts), added, [USER, TRACK, ARTIST]), []
+    added.write.parquet(part)
     store.publish(
-        spark,
-        {},
-        version=version,
-        attempt=attempt,
-        parts={TRACKS: [parts[b] for b in sorted(parts)]},
-        label=increment_id,
+        spark, {}, version=version, attempt=attempt, parts={TRACKS: [*parts, part]}, label=increment_id
     )
     return True
 
 
+def merged_totals(spark: SparkSession, store: VersionedStore) -> DataFrame | None:
+    """The track totals that ``merge_increment`` keeps, one row per key; None before the first merge."""
+    parts = store.read(spark, TRACKS)
+    return None if parts is None else parts.groupBy(USER, TRACK, ARTIST).agg(F.sum(TOTAL).alias(TOTAL))
+
+
 def incremental_totals_merge(
     spark: SparkSession,
     root: str,
@@ -326,4 +287,4 @@ def incremental_totals_merge(
     increment_id = f"broker_time>={cutoff.isoformat()}"
     merge_increment(spark, store, increment, increment_id)
     merge_increment(spark, store, increment, increment_id)
-    return store.read(spark, TRACKS)
+    return merged_totals(spark, store)

@@ -112,12 +112,12 @@ def first_sightings(plays: DataFrame) -> DataFrame:
 def start_dedup_totals(
     messages: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
 ) -> StreamingQuery:
-    """Track totals over distinct plays, merged into the bucketed store per micro-batch.
+    """Track totals over distinct plays, merged into the stored ones per micro-batch.
 
     Update mode hands the sink only the plays touched by the batch; those seen
-    for the first time are summed per track and merged into the stored totals
-    (only the touched listener buckets are rewritten). The batch id names the
-    increment, so a re-run batch is not added twice.
+    for the first time are summed per track and added as an increment, which
+    ``merged_totals`` sums up on reading. The batch id names the increment, so
+    a re-run batch is not added twice.
     """
     store = VersionedStore(f"{state}/serving")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.plans.ingest import history_ingest_job
-from earshot.plans.serving import LISTENERS, QUARANTINE, TRACKS
+from earshot.plans.serving import LISTENERS, QUARANTINE, TRACKS, merged_totals
 from earshot.schemas import MESSAGE_SCHEMA
 from earshot.session import run_dir
 from earshot.sources import topic
@@ -134,7 +134,8 @@ def stream_dedup_totals(spark: SparkSession, root: str, state: str | None = None
     """Running track totals over distinct plays, however late a resend arrives."""
     state = state or run_dir(spark, "stream_dedup_totals")
     jobs.start_dedup_totals(_messages(spark, root), state)
-    return _serving(spark, state, TRACKS)
+    _serving(spark, state, TRACKS)  # fails when the topic holds no messages
+    return merged_totals(spark, VersionedStore(f"{state}/serving"))
 
 
 def stream_top_tracks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -55,16 +55,16 @@ def test_a_reader_keeps_to_one_publication(spark, work):
         assert store.read(spark, name).first()[TOTAL] == 2
 
 
-def test_merges_survive_a_new_bucket_count(spark, work):
+def test_merges_survive_summing_their_parts(spark, work):
     store = VersionedStore(work)
     schema = f"{USER} string, {TRACK} string, {ARTIST} string, {TOTAL} long"
     everyone = spark.createDataFrame([(f"u{k}", "t", "a", k) for k in range(40)], schema)
-    serving.merge_increment(spark, store, everyone, "first", buckets=2)
-    serving.merge_increment(spark, store, everyone.limit(20), "second", buckets=16)
-    serving.merge_increment(spark, store, everyone.where(f"{USER} = 'u3'"), "third", buckets=16)
-    got = {row[USER]: row[TOTAL] for row in store.read(spark, TRACKS).collect()}
+    serving.merge_increment(spark, store, everyone, "first", most_parts=1)
+    serving.merge_increment(spark, store, everyone.limit(20), "second", most_parts=1)
+    serving.merge_increment(spark, store, everyone.where(f"{USER} = 'u3'"), "third", most_parts=2)
+    got = {row[USER]: row[TOTAL] for row in serving.merged_totals(spark, store).collect()}
     again = {row[USER] for row in everyone.limit(20).collect()}
-    assert store.read(spark, TRACKS).count() == 40
+    assert serving.merged_totals(spark, store).count() == 40
     assert got == {f"u{k}": k * (1 + (f"u{k}" in again) + (k == 3)) for k in range(40)}
 
 

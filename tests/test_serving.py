@@ -68,20 +68,19 @@ def test_merge_ignores_an_increment_already_applied(spark, work):
     assert S.merge_increment(spark, store, base, "base")
     assert S.merge_increment(spark, store, inc, "inc-1")
     assert not S.merge_increment(spark, store, inc, "inc-1")
-    rows = {(r[0], r[1], r[2]): r[3] for r in store.read(spark, "track_totals").collect()}
+    rows = {(r[0], r[1], r[2]): r[3] for r in S.merged_totals(spark, store).collect()}
     assert rows == {("u", "t", None): 7, ("u", None, "a"): None, ("v", "t", "a"): 1}
 
 
-def test_merge_rewrites_only_touched_buckets(spark, work):
+def test_merge_writes_only_the_increment(spark, work):
     store = VersionedStore(work)
     schema = "user_id string, track_name string, artist_name string, total_ms long"
     base = spark.createDataFrame([(f"u{i}", "t", "a", i) for i in range(40)], schema)
-    assert S.merge_increment(spark, store, base, "base", buckets=8)
+    assert S.merge_increment(spark, store, base, "base")
     before = store.commit(spark).parts["track_totals"]
     inc = spark.createDataFrame([("u1", "t", "a", 100)], schema)
-    assert S.merge_increment(spark, store, inc, "inc", buckets=8)
-    after = store.commit(spark).parts["track_totals"]
-    changed = [p for p in after if p not in before]
-    assert len(after) == len(before) and len(changed) == 1
-    rows = dict((r[0], r[3]) for r in store.read(spark, "track_totals").collect())
+    assert S.merge_increment(spark, store, inc, "inc")
+    (added,) = set(store.commit(spark).parts["track_totals"]) - set(before)
+    assert spark.read.parquet(added).count() == 1
+    rows = dict((r[0], r[3]) for r in S.merged_totals(spark, store).collect())
     assert rows["u1"] == 101 and rows["u2"] == 2 and len(rows) == 40

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from earshot.plans import reference_sql
+from earshot.plans.serving import merged_totals
 from earshot.schemas import MESSAGE_SCHEMA
 from earshot.sources import topic
 from earshot.sources.store import VersionedStore
@@ -119,7 +120,7 @@ def test_dedup_stream_merges_late_copies_once(spark, work):
         return jobs.start_dedup_totals(stream, state)
 
     def tracks():
-        rows = VersionedStore(f"{state}/serving").read(spark, "track_totals").collect()
+        rows = merged_totals(spark, VersionedStore(f"{state}/serving")).collect()
         return {r["user_id"]: r["total_ms"] for r in rows}
 
     _write_batch(spark, folder, "b0", [("a", "2024-06-01 10:00", 1), ("a", "2024-06-01 10:00", 1)], 0)
