@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.common import WORD, staged
+from earshot.llm.common import WORD
+from earshot.session import staged
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.decode import rows_where
-from earshot.llm.common import WORD, staged
+from earshot.llm.common import WORD
+from earshot.session import staged
 
 SYMBOLS = "#*$%&|<>"
 MAX_HOST_FAILURES = 0.5

@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.common import components, in_groups, local_roots, staged, whole_groups
+from earshot.llm.common import components, in_groups, local_roots, whole_groups
+from earshot.session import staged
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.common import components, in_groups, local_roots, staged
+from earshot.llm.common import components, in_groups, local_roots
+from earshot.session import staged
 
 LIST_BLOCK = 512
 
