@@ -1,16 +1,18 @@
 """URL filter: explicit host and path rules first, then a tree of path templates per host.
 
 Urls that a rule decides serve as labelled examples for the others. Their
-paths become templates: variable segments turn into wildcards, and branches
-whose share of blocked examples does not differ are judged together. A
-template is rejected when its smoothed share of blocked examples is high.
+paths become templates: variable segments turn into wildcards, and at every
+level of the tree branches whose share of blocked examples does not differ are
+merged, so that labelled branches judge unlabelled ones. A template is rejected
+when its smoothed share of blocked examples is high.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.session import staged
@@ -67,42 +69,63 @@ def template(path: str) -> Column:
 def rejected_templates(
     examples: DataFrame, max_branches: int = 50, strength: float = 5.0, max_blocked: float = 0.8
 ) -> DataFrame:
-    """``(host, template)`` of the templates to reject, from ``examples(host, template, blocked, labelled)``.
-
-    A place in the tree with more than ``max_branches`` names is variable, so
-    its names become one wildcard branch. Sibling branches are pooled when
-    their blocked share lies within two standard errors of their common share.
-    The share is smoothed by ``strength`` invented examples, half of them
-    blocked. A branch without labelled urls is never rejected.
+    """``(host, template)`` of the templates to reject, from ``examples(host, template, blocked, labelled, open)``.
+
+    Each host's tree is walked from the first path segment down. Sibling
+    branches merge, with all that lies below them, when their blocked share
+    lies within two standard errors of their common share, or when there are
+    more than ``max_branches`` of them. Branches without labelled urls join
+    them if at least two labelled ones have merged: a single labelled branch
+    does not show that its siblings are like it. Such a merged branch judges
+    all its urls, and a template with labelled urls judges its own; of several
+    judgements the deepest counts. Shares are smoothed by ``strength`` invented
+    examples, half of them blocked.
     """
-    place = ["host", "parent"]
-    known = examples.withColumn("parent", F.regexp_replace("template", r"[^/]+/?$", ""))
-    names = known.groupBy(*place).agg(F.count(F.lit(1)).alias("names"))
-    known = staged(
-        known.join(names, place)
-        .withColumn("branch", F.when(F.col("names") > max_branches, F.lit("*")).otherwise(F.col("template")))
-        .drop("names"),
-        "url-templates",
-    )
-    branches = (
-        known.groupBy(*place, "branch")
-        .agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
-        .where(F.col("labelled") > 0)
-    )
-    siblings = Window.partitionBy(*place)
-    common = F.sum("blocked").over(siblings) / F.sum("labelled").over(siblings)
-    error = F.sqrt(F.col("common") * (1 - F.col("common")) / F.col("labelled"))
-    alike = F.abs(F.col("blocked") / F.col("labelled") - F.col("common")) <= 2 * error
-    pool = Window.partitionBy(*place, "pool")
-    share = (F.sum("blocked").over(pool) + strength / 2) / (F.sum("labelled").over(pool) + strength)
-    rejected = (
-        branches.withColumn("common", common)
-        .withColumn("pool", F.when(~alike, F.col("branch")))
-        .withColumn("share", share)
-        .where(F.col("share") >= max_blocked)
-        .select(*place, "branch")
+    place, depth, rejected = ["host", "place", "rejected"], 0, []
+    counts = [F.sum(name).alias(name) for name in ("blocked", "labelled", "open")]
+    tree = examples.select(
+        "*",
+        F.filter(F.split("template", "/"), lambda name: name != "").alias("names"),
+        F.lit("").alias("place"),
+        F.lit(False).alias("rejected"),
     )
-    return known.join(rejected, [*place, "branch"], "left_semi").select("host", "template")
+    while True:
+        # A path that ends here is a branch with an empty name.
+        tree = tree.withColumn("name", F.coalesce(F.get("names", F.lit(depth)), F.lit("")))
+        branches = staged(tree.groupBy(*place, "name").agg(*counts), "url-branches")
+        undecided = (F.sum("labelled") > 0) & (F.sum("open") > 0) & ((F.sum("blocked") > 0) | F.col("rejected"))
+        places = branches.groupBy(*place).agg(
+            undecided.alias("undecided"),
+            F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("common"),
+            F.count(F.lit(1)).alias("siblings"),
+        )
+        error = F.sqrt(F.col("common") * (1 - F.col("common")) * F.col("labelled"))
+        alike = F.abs(F.col("blocked") - F.col("common") * F.col("labelled")) <= 2 * error
+        pool = F.when(alike | (F.col("siblings") > max_branches), "/").otherwise(F.col("name"))
+        branches = branches.join(places.where("undecided"), place).withColumn("pool", pool)
+        share = (F.sum("blocked") + strength / 2) / (F.sum("labelled") + strength)
+        pools = branches.groupBy(*place, "pool").agg(
+            (share >= max_blocked).alias("verdict"), (F.count_if(F.col("labelled") > 0) > 1).alias("merged")
+        )
+        known, ends = F.col("merged") | (F.col("labelled") > 0), F.col("name") == ""
+        below = F.concat("place", F.when(F.col("merged"), F.col("pool")).otherwise(F.col("name")), F.lit("/"))
+        judged = branches.join(pools, [*place, "pool"]).select(
+            *place,
+            "name",
+            F.when(F.col("merged") | (known & ends), F.col("verdict")).otherwise(F.col("rejected")).alias("now"),
+            F.when(known & ~ends, below).alias("below"),
+        )
+        tree = staged(
+            tree.join(judged, [*place, "name"], "left")
+            .withColumn("rejected", F.coalesce("now", "rejected"))
+            .withColumn("place", F.col("below"))
+            .drop("name", "now", "below"),
+            "url-templates",
+        )
+        rejected.append(tree.where(F.col("place").isNull() & F.col("rejected")).select("host", "template"))
+        tree, depth = tree.where(F.col("place").isNotNull()), depth + 1
+        if tree.isEmpty():
+            return reduce(DataFrame.unionAll, rejected)
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "page_id") -> DataFrame:
@@ -117,7 +140,9 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "p
     urls = urls.withColumn("found", first_fitting(rules)).withColumn("template", template("path"))
     blocked = F.count_if(F.col("found.verdict") == "block")
     examples = urls.groupBy("host", "template").agg(
-        blocked.alias("blocked"), F.count("found.verdict").alias("labelled")
+        blocked.alias("blocked"),
+        F.count("found.verdict").alias("labelled"),
+        F.count_if(F.col("found").isNull()).alias("open"),
     )
     rejected = staged(rejected_templates(examples).withColumn("rejected", F.lit("block")), "rejected-templates")
     return urls.join(rejected, ["host", "template"], "left").select(
