@@ -2,8 +2,8 @@
 
 Each vector is described by the pivots (reference vectors) nearest to it. Near
 duplicates share most of them. An inverted list per pivot brings vectors
-together, the number of shared pivots picks the candidates, and the cosine of
-each candidate pair is then computed in double precision.
+together, and the cosine of every pair that meets in a list is then computed in
+double precision.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def _nearest(pivots: list[list[float]], prefix: int):
     return run
 
 
-def _links(shared: int, similarity: float):
+def _links(similarity: float):
     """A task that links the vectors of one group of one pivot's list."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +87,7 @@ def _links(shared: int, similarity: float):
         has[np.arange(len(rows))[:, None], column.reshape(nearest.shape)] = 1
         earlier = has[:, : np.searchsorted(known, pivot)]
         # A pair belongs to the list of the first pivot that it shares, so it is counted once.
-        near = (has @ has.T >= min(shared, nearest.shape[1])) & (earlier @ earlier.T == 0)
+        near = earlier @ earlier.T == 0
         own = rows["own"].to_numpy()
         if rows["low"].iloc[0] != rows["high"].iloc[0]:
             near &= own[:, None] != own[None, :]
@@ -116,7 +116,8 @@ def near_duplicate_vectors(
     lengths never link. Equal vectors are compared once and counted as often
     as they occur. Two vectors that share ``shared`` of their ``prefix``
     nearest pivots have one in common among the first ``prefix - shared + 1``,
-    so only those lists are filled.
+    so only those lists are filled. Most pairs that share fewer meet there too
+    and are compared as well: the more pivots there are, the fewer a pair shares.
     """
     usable = vectors.select("vec_id", "embedding", "label").where(_usable())
     classes = staged(
@@ -167,4 +168,4 @@ def _found(classes: DataFrame, pivots: list, similarity: float, prefix: int, sha
     lists = described.withColumn("pivot", F.explode(F.slice("pivots", 1, max(1, prefix - shared + 1))))
     keys = ["label", "width", "pivot"]
     groups = in_groups(lists, keys, "node", LIST_BLOCK).groupBy(*keys, "low", "high")
-    return groups.applyInPandas(_links(shared, similarity), "node long, links long, root long")
+    return groups.applyInPandas(_links(similarity), "node long, links long, root long")
