@@ -275,6 +275,7 @@ def incremental_totals_merge(
 ) -> DataFrame:
     """Stored totals before ``cutoff``, plus the increment from ``cutoff`` on.
 
+    Messages without a broker time belong to the increment.
     The increment is applied twice to show that the second application is a
     no-op; the merged table equals the track totals over all messages.
     """
@@ -283,7 +284,8 @@ def incremental_totals_merge(
     before = F.col("broker_time") < F.lit(cutoff)
     base = totals.track_totals(decode.plays(messages.where(before), decode.PLAY_TIME))
     merge_increment(spark, store, base, f"broker_time<{cutoff.isoformat()}")
-    increment = totals.track_totals(decode.plays(messages.where(~before), decode.PLAY_TIME))
+    rest = ~F.coalesce(before, F.lit(False))
+    increment = totals.track_totals(decode.plays(messages.where(rest), decode.PLAY_TIME))
     increment_id = f"broker_time>={cutoff.isoformat()}"
     merge_increment(spark, store, increment, increment_id)
     merge_increment(spark, store, increment, increment_id)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.plans import reference_sql
 from earshot.plans import serving as S
+from earshot.plans.plays import track_totals
 from earshot.sources.store import VersionedStore
 from oracle import diff, duck, duck_rows, spark_rows
 
@@ -84,3 +85,11 @@ def test_merge_writes_only_the_increment(spark, work):
     assert spark.read.parquet(added).count() == 1
     rows = dict((r[0], r[3]) for r in S.merged_totals(spark, store).collect())
     assert rows["u1"] == 101 and rows["u2"] == 2 and len(rows) == 40
+
+
+def test_merge_counts_messages_without_a_broker_time(spark, small_root, work):
+    messages = spark.read.parquet(f"{small_root}/play_messages.parquet").limit(300)
+    timeless = F.when(F.col("msg_id") % 3 > 0, F.col("broker_time"))
+    messages.withColumn("broker_time", timeless).write.parquet(f"{work}/in/play_messages.parquet")
+    merged = S.incremental_totals_merge(spark, f"{work}/in", state=f"{work}/state")
+    assert spark_rows(merged) == spark_rows(track_totals(spark, f"{work}/in"))
