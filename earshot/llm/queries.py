@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import language, mixture, packing, personal, quality, secrets, simhash, tokens, urls, vectors
+from earshot.llm import language, mixture, packing, personal, quality, repeats, secrets, simhash, tokens, urls, vectors
 from earshot.session import run_dir
 from earshot.sources.tables import read_table
 
@@ -90,6 +90,12 @@ def text_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without its passages of 400 bytes or more that occur elsewhere too."""
+    rests = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return rests.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counts = tokens.count_tokens(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
