@@ -34,7 +34,7 @@ from earshot.session import staged
 
 LEAST = 400
 SEED = 128
-MOST = 1000
+MOST = 250
 # Windows of a text handled at once, so that a very long text needs no more memory than others.
 SLICE = 1 << 18
 DIVERSE = -1
