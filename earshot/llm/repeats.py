@@ -11,9 +11,11 @@ fit anywhere, so the suffixes are first dealt out by content:
    run of windows is one segment of text, and only its hashes travel.
 2. Seeds found once are dropped. Segments that are equal as a whole repeat as a
    whole and count once from here on.
-3. The different segments of one seed get a suffix array. A seed with more than
-   ``most`` of them (a line that millions of documents share) is resolved by
-   grouping the digests of its windows instead, which splits over all tasks.
+3. The different segments of one seed get a suffix array. Where a seed has more
+   than ``most`` of them (a line that millions of documents share), they are
+   dealt out again by longer seeds. These hold some of the text around the line,
+   so most segments part ways, and those that still meet have fewer windows left.
+   The longest seed is the window itself; then only equal segments meet.
 
 A repeat longer than a segment comes out in overlapping pieces.
 """
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -85,7 +87,7 @@ def _digest(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
-def _segments(docs: DataFrame, least: int, seed: int) -> DataFrame:
+def _segments(texts: DataFrame, keys: list[str], least: int, seed: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, starts, sizes, seeds, digests = [], [], [], [], []
@@ -99,7 +101,7 @@ def _segments(docs: DataFrame, least: int, seed: int) -> DataFrame:
                     seeds.append(values)
                     digests += [_digest(part[a:b]) for a, b in zip(first.tolist(), end.tolist())]
             if rows:
-                owners = batch[["doc_id", "version"]].iloc[np.concatenate(rows)].reset_index(drop=True)
+                owners = batch[keys].iloc[np.concatenate(rows)].reset_index(drop=True)
                 yield owners.assign(
                     start=np.concatenate(starts),
                     size=np.concatenate(sizes),
@@ -107,8 +109,8 @@ def _segments(docs: DataFrame, least: int, seed: int) -> DataFrame:
                     digest=np.array(digests, np.int64),
                 )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(cut, f"doc_id {id_type}, version int, start long, size int, seed long, digest long")
+    owner = ", ".join(f"{key} {texts.schema[key].dataType.simpleString()}" for key in keys)
+    return texts.mapInPandas(cut, f"{owner}, start long, size int, seed long, digest long")
 
 
 def _shared(one: bytes, other: bytes, least: int) -> int:
@@ -174,42 +176,16 @@ def _by_suffix_array(segments: DataFrame, least: int) -> DataFrame:
     return segments.repartition("seed").sortWithinPartitions("seed").mapInPandas(scan, _PART)
 
 
-def _by_windows(segments: DataFrame, least: int) -> DataFrame:
-    """The same parts for crowded seeds, as single windows found through their digests."""
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for seed, digest, content in zip(batch["seed"], batch["digest"], batch["content"]):
-                offsets = range(len(content) - least + 1)
-                marks = [hashlib.blake2b(content[i : i + least], digest_size=16).digest() for i in offsets]
-                yield pd.DataFrame({"seed": seed, "digest": digest, "offset": list(offsets), "mark": marks})
-
-    every = staged(segments.mapInPandas(windows, "seed long, digest long, offset int, mark binary"), "windows")
-    often = every.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return every.join(often, "mark").select(
-        "seed", "digest", "offset", F.lit(least).alias("length"), F.xxhash64("mark").alias("repeat")
-    )
-
-
-def _versions(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("text"))
-
-
-def _same_document(one: DataFrame, other: DataFrame) -> Column:
-    return one["doc_id"].eqNullSafe(other["doc_id"]) & (one["version"] == other["version"])
+def _same(one: DataFrame, other: DataFrame, keys: list[str]) -> Column:
+    return reduce(Column.__and__, [one[key].eqNullSafe(other[key]) for key in keys])
 
 
-def repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED, most: int = MOST) -> DataFrame:
-    """All occurrences of repeats: ``doc_id, version, start, length, repeat``, in bytes of the UTF-8 text.
-
-    Rows with equal ``repeat`` and ``length`` hold the same text. ``version`` is a
-    hash of the document's text, which tells apart documents that share an id.
-    """
-    texts = _versions(docs)
-    found = staged(_segments(texts, least, seed), "segments")
+def _repeats(texts: DataFrame, keys: list[str], least: int, seed: int, most: int) -> DataFrame:
+    """All occurrences of repeats in ``texts``, which has ``keys`` and a binary ``text``."""
+    found = staged(_segments(texts, keys, least, seed), "segments")
     often = staged(found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"), "seeds")
     found = staged(found.join(often, "seed"), "shared-segments")
-    place = F.struct("doc_id", "version", "start", "size")
+    place = F.struct(*keys, "start", "size")
     kinds = staged(
         found.groupBy("seed", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one")), "kinds"
     )
@@ -217,21 +193,42 @@ def repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED, most: int = M
     wanted = staged(kinds.join(crowds, "seed").select("seed", "digest", "crowd", "one.*"), "wanted")
     content = F.substring(texts["text"], wanted["start"].cast("int") + 1, wanted["size"]).alias("content")
     segments = staged(
-        texts.join(wanted, _same_document(texts, wanted)).select("seed", "digest", "crowd", content), "contents"
+        texts.join(wanted, _same(texts, wanted, keys)).select("seed", "digest", "crowd", content), "contents"
     )
-    few, many = segments.where(F.col("crowd") <= most), segments.where(F.col("crowd") > most)
-    parts = _by_suffix_array(few.drop("crowd"), least)
-    if not many.isEmpty():
-        parts = parts.unionByName(_by_windows(many.drop("crowd"), least))
+    crowded = (F.col("crowd") > most) & F.lit(seed < least)
+    parts = _by_suffix_array(segments.where(~crowded).drop("crowd"), least)
+    crowded = segments.where(crowded)
+    if not crowded.isEmpty():
+        outer = {"seed": "outer_seed", "digest": "outer_digest"}
+        again = crowded.select(*[F.col(name).alias(new) for name, new in outer.items()], F.col("content").alias("text"))
+        inner = _repeats(again, list(outer.values()), least, least - (least - seed) // 8, most)
+        inner = inner.withColumnsRenamed({new: name for name, new in outer.items()})
+        parts = parts.unionByName(inner.withColumn("offset", F.col("start").cast("int")).drop("start"))
     whole = kinds.where("copies > 1").select(
         "seed", "digest", F.lit(0).alias("offset"), F.col("one.size").alias("length"), F.col("digest").alias("repeat")
     )
     parts = staged(parts.unionByName(whole).distinct(), "repeated-parts")
     return found.join(parts, ["seed", "digest"]).select(
-        "doc_id", "version", (F.col("start") + F.col("offset")).alias("start"), "length", "repeat"
+        *keys, (F.col("start") + F.col("offset")).alias("start"), "length", "repeat"
     )
 
 
+_DOCUMENT = ["doc_id", "version"]
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("text"))
+
+
+def repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED, most: int = MOST) -> DataFrame:
+    """All occurrences of repeats: ``doc_id, version, start, length, repeat``, in bytes of the UTF-8 text.
+
+    Rows with equal ``repeat`` and ``length`` hold the same text. ``version`` is a
+    hash of the document's text, which tells apart documents that share an id.
+    """
+    return _repeats(_versions(docs), _DOCUMENT, least, seed, most)
+
+
 def _cut(text: bytes, spans: list) -> tuple[bytes, int]:
     """``text`` without the bytes of ``spans``, and the number of runs that were removed."""
     kept, end, runs = [], 0, 0
@@ -252,11 +249,11 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, seed: int = SEED, most:
     shorter than ``least`` bytes stay whole. Only ``doc_id`` and ``text`` are
     read, so other columns may have any name.
     """
-    spans = repeats(docs, least, seed, most).groupBy("doc_id", "version").agg(
+    spans = repeats(docs, least, seed, most).groupBy(*_DOCUMENT).agg(
         F.collect_set(F.struct("start", "length")).alias("spans")
     )
     texts = _versions(docs)
-    both = texts.join(spans, _same_document(texts, spans), "left").select(texts["doc_id"], "text", "spans")
+    both = texts.join(spans, _same(texts, spans, _DOCUMENT), "left").select(texts["doc_id"], "text", "spans")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

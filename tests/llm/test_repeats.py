@@ -43,7 +43,7 @@ def invented_texts() -> dict[int, str | None]:
     return texts
 
 
-@pytest.mark.parametrize("most", [1000, 3])
+@pytest.mark.parametrize("most", [1000, 3, 1])
 def test_removes_every_repeated_window(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "SLICE", 50)
     texts = invented_texts()
