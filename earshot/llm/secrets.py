@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from earshot.session import staged
 
 SPANS = "array<struct<kind string, start int, end int>>"
+# Blobs that are few enough to be broadcast: under 100 bytes each.
+FEW_BLOBS = 100_000
 LEDGER = f"blob binary, rules array<string>, findings {SPANS}"
 
 
@@ -100,8 +102,12 @@ def scan_versions(
         .select("blob", "place", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>"))).alias("missing"))
         .where(F.size("missing") > 0)
     )
-    # One row per blob carries its text on; building on the small side avoids sorting texts.
-    texts = rows.join(staged(unseen, "unseen-blobs").hint("shuffle_hash"), ["blob", "place"]).select("blob", "text", "missing")
+    unseen = staged(unseen, "unseen-blobs")
+    if unseen.count() > FEW_BLOBS:
+        # Too many to broadcast. Building on the small side at least avoids sorting texts.
+        unseen = unseen.hint("shuffle_hash")
+    # One row per blob carries its text on.
+    texts = rows.join(unseen, ["blob", "place"]).select("blob", "text", "missing")
     texts.mapInPandas(_scan(rules), LEDGER).write.mode("append").parquet(ledger)
 
     current = F.array(*[F.lit(rule.kind) for rule in rules])
