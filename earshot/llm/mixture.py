@@ -102,7 +102,9 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         columns = [name for name in state.columns if name != "words"]
         last, state = state, state.select(columns)
     nearer = F.when((2 * F.col("due") >= F.col("words")) & (F.col("words") > 0), 1).otherwise(0)
-    return last.select(*targets.columns, "repeats", (F.col("prefix") + nearer).alias("below"))
+    more_due = F.col("target") > F.col("repeats") * F.col("source_size")
+    below = F.when(more_due, F.col("prefix") + nearer).otherwise(0)
+    return last.select(*targets.columns, "repeats", below.alias("below"))
 
 
 def plan_mixture(

@@ -153,4 +153,6 @@ def keep_first(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -
     """
     found = near_duplicates(docs, words_per_shingle, max_bits)
     copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    return docs.join(staged(copies.distinct(), "copies"), F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    kept = rows.join(staged(copies.distinct(), "copies"), F.col("row.doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    return kept.select("row.*")
