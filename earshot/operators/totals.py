@@ -44,21 +44,6 @@ def listener_totals_from_artists(artists: DataFrame) -> DataFrame:
     return artists.groupBy(USER).agg(F.sum(TOTAL).alias(TOTAL))
 
 
-def merge_totals(stored: DataFrame, increment: DataFrame, keys: list[str]) -> DataFrame:
-    """Add an increment's sums into stored totals by key.
-
-    Keys match NULL to NULL (grouping semantics); new keys are inserted. A NULL
-    total plus a NULL total stays NULL, otherwise NULLs count as nothing,
-    which is exactly ``sum`` over the union.
-    """
-    return (
-        stored.select(*keys, TOTAL)
-        .unionByName(increment.select(*keys, TOTAL))
-        .groupBy(*keys)
-        .agg(F.sum(TOTAL).alias(TOTAL))
-    )
-
-
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """Opt-in removal of resent copies: one row per distinct five-field play.
 

@@ -8,7 +8,9 @@ so the messages are decoded once per publication.
 
 A relational serving database can be fed too: ``write_jdbc`` replaces each
 table's rows with ``truncate``, which keeps the table's definition and
-primary key.
+primary key. Key columns cannot hold NULL, so there a NULL name is written as
+``\\N``, and a name that begins with a backslash gets a second one in front.
+Reading undoes both.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import decode
 from earshot.operators import audits, ranking, reports, skew, totals
 from earshot.schemas import ARTIST, END_TIME, MS, MSG_ID, TOTAL, TRACK, USER
 from earshot.session import run_dir
-from earshot.sources.store import Commit, VersionedStore, stage_path
+from earshot.sources.store import MOST_PARTS, Commit, VersionedStore, stage_path
 from earshot.sources.tables import REPORT_REQUESTS, read_messages, read_table
 
 TRACKS = "track_totals"
@@ -37,11 +39,12 @@ LEVEL_COLUMNS = {
     LISTENERS: [USER, TOTAL],
 }
 
+_NAMES = (TRACK, ARTIST)
+_NULL_NAME = "\\N"
+
 UTC = dt.timezone.utc
 # Messages before this broker time form the stored totals of the merge query.
 MERGE_CUTOFF = dt.datetime(2024, 7, 16, tzinfo=UTC)
-# Parts that merged totals may consist of before they are summed into one.
-MOST_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,27 @@ def total_tables(tracks: DataFrame) -> dict:
     }
 
 
+def _key_text(name: str) -> Column:
+    """A name as a database's key column can hold it."""
+    text = F.col(name)
+    escaped = F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+    return F.coalesce(escaped, F.lit(_NULL_NAME)).alias(name)
+
+
+def _name_text(name: str) -> Column:
+    """The name that ``_key_text`` wrote."""
+    text = F.col(name)
+    plain = F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+    return F.when(text != _NULL_NAME, plain).alias(name)
+
+
 def write_jdbc(tables: dict[str, DataFrame], target: JdbcTarget) -> None:
     """Replace each table's rows; the tables (and their keys) must exist."""
     names = dict(target.table_names)
     props = dict(target.properties)
     for level, df in tables.items():
-        df.write.mode("overwrite").option("truncate", "true").jdbc(
+        columns = [_key_text(name) if name in _NAMES else name for name in df.columns]
+        df.select(*columns).write.mode("overwrite").option("truncate", "true").jdbc(
             target.url, names[level], properties=props
         )
 
@@ -88,7 +106,9 @@ def read_totals(
         names = dict(stored.table_names)
         # Databases differ in the case of column names; Spark resolves either.
         return [
-            spark.read.jdbc(stored.url, names[level], properties=dict(stored.properties)).select(*LEVEL_COLUMNS[level])
+            spark.read.jdbc(stored.url, names[level], properties=dict(stored.properties)).select(
+                *[_name_text(name) if name in _NAMES else name for name in LEVEL_COLUMNS[level]]
+            )
             for level in levels
         ]
     commit = stored.commit(spark)
@@ -245,26 +265,18 @@ def merge_increment(
     an increment is either applied and recorded or not at all, and applying it
     again changes nothing.
     """
-    if store.has_label(spark, increment_id):
-        return False
-    latest = store.commit(spark)
-    version, parts = (0, []) if latest is None else (latest.version + 1, latest.parts.get(TRACKS, []))
-    attempt = store.new_attempt()
-    part = store.table_path(version, attempt, TRACKS)
-    added = increment.select(*LEVEL_COLUMNS[TRACKS])
-    if len(parts) >= most_parts:
-        added, parts = totals.merge_totals(spark.read.parquet(*parts), added, [USER, TRACK, ARTIST]), []
-    added.write.parquet(part)
-    store.publish(
-        spark, {}, version=version, attempt=attempt, parts={TRACKS: [*parts, part]}, label=increment_id
-    )
-    return True
+    names = LEVEL_COLUMNS[TRACKS]
+    return store.add_part(spark, TRACKS, increment.select(*names), increment_id, _sum_parts, most_parts)
+
+
+def _sum_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(USER, TRACK, ARTIST).agg(F.sum(TOTAL).alias(TOTAL))
 
 
 def merged_totals(spark: SparkSession, store: VersionedStore) -> DataFrame | None:
     """The track totals that ``merge_increment`` keeps, one row per key; None before the first merge."""
     parts = store.read(spark, TRACKS)
-    return None if parts is None else parts.groupBy(USER, TRACK, ARTIST).agg(F.sum(TOTAL).alias(TOTAL))
+    return None if parts is None else _sum_parts(parts)
 
 
 def incremental_totals_merge(

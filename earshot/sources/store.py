@@ -1,44 +1,42 @@
-"""A versioned table store: consistent publication without deleting anything.
+"""A versioned table store: consistent publication, and retention of what a job published.
 
 Every publication writes its tables under a new version folder (and a fresh
-attempt id), then appends a commit marker naming that version and attempt.
-Readers take the newest committed version, so they always see all tables of
-one publication and never a half-written one. A retried publication of the
-same version (a re-run micro-batch) writes a new attempt and commits it; the
-newest commit of a version wins.
+attempt id), then commits them with one marker file. Readers take the newest
+committed version, so they always see all tables of one publication and never
+a half-written one. A retried publication of the same version (a re-run
+micro-batch) writes a new attempt and commits it; the newest commit of a
+version wins.
 
-Nothing is overwritten or deleted: old versions stay until an operator prunes
-them, so a failed write can never destroy the last good snapshot.
+Marker files are named by version, time and label, so the newest commit is
+found by listing names, and only its own marker is read.
+
+A table may also be kept as parts: each increment adds a part under a label,
+and readers merge the parts. An increment is applied once, however often it is
+added.
+
+``prune`` deletes old versions, but only those that this object published
+itself. What earlier runs left is reported, not touched.
 
 Layout under ``root``::
 
     data/v=<version>/a=<attempt>/<table>/   Parquet, one folder per table
-    _commits/                               append-only commit markers
+    _commits/<version>-<time>-<attempt>-<label>.json
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
+import json
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("tables", T.ArrayType(T.StringType())),
-        T.StructField("committed_at", T.TimestampType()),
-        # Tables made of part folders, possibly written by earlier versions.
-        T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-        # What the publication applied (e.g. an increment id), recorded atomically with it.
-        T.StructField("label", T.StringType()),
-    ]
-)
+# Parts that a table may consist of before they are merged into one.
+MOST_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -51,47 +49,75 @@ class Commit:
     parts: dict[str, list[str]]
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _mark(label: str | None) -> str:
+    return hashlib.sha256(label.encode()).hexdigest()[:32] if label is not None else ""
+
+
 class VersionedStore:
-    """Tables published together under increasing versions."""
+    """Tables published together under increasing versions.
+
+    With ``keep``, each publication is followed by ``prune(keep)``.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keep: int | None = None):
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._published: dict[str, str] = {}  # marker name to data folder, of this object's publications
+
+    def _folder(self, version: int, attempt: str) -> str:
+        return f"{self.root}/data/v={version}/a={attempt}"
 
     def table_path(self, version: int, attempt: str, name: str) -> str:
         """Folder of table ``name`` in one attempt at publishing ``version``."""
-        return f"{self.root}/data/v={version}/a={attempt}/{name}"
-
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        return f"{self._folder(version, attempt)}/{name}"
+
+    def _markers(self, spark: SparkSession) -> list[str]:
+        """Names of all commit markers, the newest last."""
+        files, folder = _file_system(spark, f"{self.root}/_commits")
+        if not files.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in files.listStatus(folder))
+        return sorted(name for name in names if name.endswith(".json") and name[0].isdigit())
+
+    def _read_marker(self, spark: SparkSession, name: str) -> Commit:
+        files, path = _file_system(spark, f"{self.root}/_commits/{name}")
+        stream = files.open(path)
         try:
-            return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
+            return Commit(**json.loads(bytes(stream.readAllBytes())))
+        finally:
+            stream.close()
+
+    def _write_marker(self, spark: SparkSession, commit: Commit, label: str | None) -> str:
+        """Write a marker under a temporary name first, so that no reader sees half of it."""
+        name = f"{commit.version:019d}-{time.time_ns() // 1000:017d}-{commit.attempt}-{_mark(label)}.json"
+        files, path = _file_system(spark, f"{self.root}/_commits/{name}")
+        _, written = _file_system(spark, f"{self.root}/_commits/_{name}")
+        stream = files.create(written, False)
+        stream.write(json.dumps(vars(commit)).encode())
+        stream.close()
+        if not files.rename(written, path):
+            raise OSError(f"cannot commit {path}")
+        return name
 
     def commit(self, spark: SparkSession) -> Commit | None:
         """The newest commit, or None before the first."""
-        commits = self._commits(spark)
-        if commits is None:
-            return None
-        newest = commits.agg(
-            F.max_by(
-                F.struct("version", "attempt", "tables", "parts"),
-                F.struct("version", "committed_at"),
-            ).alias("c")
-        ).first()
-        if newest is None or newest["c"] is None:
-            return None
-        c = newest["c"]
-        parts = {k: list(v) for k, v in (c["parts"] or {}).items()}
-        return Commit(int(c["version"]), c["attempt"], list(c["tables"]), parts)
+        markers = self._markers(spark)
+        return self._read_marker(spark, markers[-1]) if markers else None
+
+    def commits(self, spark: SparkSession) -> list[Commit]:
+        """The newest commit of every version that is still stored, oldest first."""
+        newest = {name.split("-")[0]: name for name in self._markers(spark)}
+        return [self._read_marker(spark, name) for name in newest.values()]
 
     def has_label(self, spark: SparkSession, label: str) -> bool:
         """Whether any committed publication carries ``label``."""
-        commits = self._commits(spark)
-        if commits is None:
-            return False
-        return commits.where(F.col("label") == label).limit(1).count() > 0
+        return any(name.endswith(f"-{_mark(label)}.json") for name in self._markers(spark))
 
     def latest(self, spark: SparkSession) -> tuple[int, str, list[str]] | None:
         """(version, attempt, tables) of the newest commit, or None if none."""
@@ -139,13 +165,65 @@ class VersionedStore:
             df = table(written) if callable(table) else table
             df.write.mode("errorifexists").parquet(self.table_path(version, attempt, name))
         names = list(dict(tables)) + [name for name in parts if name not in dict(tables)]
-        marker = spark.createDataFrame(
-            [(version, attempt, names, dt.datetime.now(dt.timezone.utc), parts, label)],
-            _COMMIT_SCHEMA,
-        )
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        marker = self._write_marker(spark, Commit(version, attempt, names, parts), label)
+        self._published[marker] = self._folder(version, attempt)
+        if self.keep is not None:
+            self.prune(spark, self.keep)
         return version
 
+    def add_part(
+        self,
+        spark: SparkSession,
+        name: str,
+        part: DataFrame,
+        label: str,
+        merge: Callable[[DataFrame], DataFrame],
+        most_parts: int = MOST_PARTS,
+    ) -> bool:
+        """Add rows to a table that is kept as parts; False if ``label`` was added before.
+
+        Only the new part is written, however large the table is. Once there
+        are ``most_parts`` parts, the next call writes ``merge`` of them all and
+        of the new rows as a single one. The label is committed together with
+        the part, so an increment is either stored and known or neither.
+        """
+        if self.has_label(spark, label):
+            return False
+        latest = self.commit(spark)
+        version, parts = (0, []) if latest is None else (latest.version + 1, latest.parts.get(name, []))
+        attempt = self.new_attempt()
+        path = self.table_path(version, attempt, name)
+        if len(parts) >= most_parts:
+            part, parts = merge(spark.read.parquet(*parts).unionByName(part)), []
+        part.write.parquet(path)
+        self.publish(spark, {}, version=version, attempt=attempt, parts={name: [*parts, path]}, label=label)
+        return True
+
+    def prune(self, spark: SparkSession, keep: int) -> list[int]:
+        """Delete all but the newest ``keep`` versions; returns older ones that other runs published.
+
+        Folders that a kept version still refers to stay, and so do markers
+        with a label, which record what was applied.
+        """
+        markers = self._markers(spark)
+        kept = set(sorted({name.split("-")[0] for name in markers})[-keep:])
+        old = [name for name in markers if name.split("-")[0] not in kept]
+        own = [name for name in old if name in self._published]
+        if own:
+            commits = [self._read_marker(spark, name) for name in markers if name.split("-")[0] in kept]
+            used = [path for commit in commits for paths in commit.parts.values() for path in paths]
+            for name in own:
+                folder = self._published[name]
+                if any(path.startswith(f"{folder}/") for path in used):
+                    continue
+                if name.endswith("-.json"):
+                    files, marker = _file_system(spark, f"{self.root}/_commits/{name}")
+                    files.delete(marker, False)
+                files, path = _file_system(spark, folder)
+                files.delete(path, True)
+                del self._published[name]
+        return sorted({int(name.split("-")[0]) for name in old if name not in own and name.endswith("-.json")})
+
     def read(
         self,
         spark: SparkSession,

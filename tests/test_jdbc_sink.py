@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from earshot.plans import plays
-from earshot.plans.serving import JdbcTarget, stored_report_job, write_jdbc
+from earshot.plans.serving import JdbcTarget, read_totals, stored_report_job, write_jdbc
 
 DDL = {
     "track_totals": "CREATE TABLE track_totals (user_id VARCHAR(64) NOT NULL, "
@@ -63,6 +63,16 @@ def test_replace_keeps_keys(spark, derby):
         duplicate.write.mode("append").jdbc(derby, "listener_totals", properties=props)
 
 
+def test_null_names_survive(spark, derby):
+    """Names that are NULL, or look like the text that stands for NULL in a key column."""
+    target = JdbcTarget(derby, properties=(("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"),))
+    rows = [("u", None, None, 1), ("u", "\\N", None, 2), ("u", "\\\\N", "", 3), ("u", "N\\", "A", None)]
+    tracks = spark.createDataFrame(rows, "user_id string, track_name string, artist_name string, total_ms long")
+    write_jdbc({"track_totals": tracks}, target)
+    (stored,) = read_totals(spark, target, ("track_totals",))
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(map(repr, rows))
+
+
 def test_answers_come_from_the_database(spark, derby, work):
     target = JdbcTarget(derby, properties=(("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"),))
     write_jdbc(_tables(spark, 1), target)
