@@ -49,13 +49,19 @@ def total_days(total_ms: Column) -> Column:
     return _hundredths(total_ms, MS_PER_DAY)
 
 
+def _capitalised(word: Column) -> Column:
+    """The first character in upper case (``ß`` becomes ``SS``), the rest in lower case."""
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substring(word, 2, 2**31 - 1)))
+
+
 def genre_label(genres: Column) -> Column:
     """Genres joined with ', ', each space-separated word capitalised.
 
-    ``initcap`` upper-cases the first letter of each word and lower-cases the
-    rest, splitting on spaces only, so 'r&b' gives 'R&b' and 'k-pop' 'K-pop'.
+    Only spaces separate words, so 'r&b' gives 'R&b' and 'k-pop' 'K-pop'.
     """
-    return F.array_join(F.transform(genres, lambda g: F.initcap(g)), ", ")
+    return F.array_join(
+        F.transform(genres, lambda genre: F.array_join(F.transform(F.split(genre, " "), _capitalised), " ")), ", "
+    )
 
 
 def artist_credits(artists: Column) -> Column:

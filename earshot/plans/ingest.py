@@ -13,11 +13,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions import decode
+from earshot.operators import uploads
 from earshot.schemas import USER
-from earshot.session import run_dir
+from earshot.session import run_dir, staged
 from earshot.sources import exports, topic
 from earshot.sources.store import VersionedStore
-from earshot.sources.tables import HISTORY_FILES, read_table
+from earshot.sources.tables import HISTORY_FILES, read_messages, read_table
 
 _MESSAGE_COLUMNS = ["file_id", "pos", USER, "value"]
 
@@ -108,3 +110,15 @@ def history_ingest_job(
         topic.publish(messages, kafka)
     topic.publish(messages, folder)
     return spark.read.parquet(folder).select(*_MESSAGE_COLUMNS)
+
+
+def overlapping_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a listener's export files whose periods overlap."""
+    periods = uploads.export_periods(history_scan(spark, root))
+    return uploads.overlapping_periods(staged(periods, "export-periods"))
+
+
+def topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Plays that the exports should have sent more or less often than the topic holds them."""
+    sent = _as_messages(exports.encode_plays(_files(spark, root))).withColumnRenamed("file_id", "msg_id")
+    return uploads.reconcile(decode.plays(sent), decode.plays(read_messages(spark, root)))

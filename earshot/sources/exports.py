@@ -1,7 +1,8 @@
 """Uploaded listener export files: a JSON array of plays per file.
 
-Each file's text is parsed once into VARIANT; an array is exploded into one
-row per element with its position. This happens inside the task that reads the
+Files come from a table with their text, or from a folder that holds one
+folder per listener. Each file's text is parsed once into VARIANT; an array is
+exploded into one row per element with its position. This happens inside the task that reads the
 file, so files are processed in parallel and no file passes through the
 driver. A file that is not a JSON array is reported, never half-read.
 
@@ -12,10 +13,10 @@ listener as ``UID``, overwriting any id the record carried.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.decode import field, parse_json, whole_number
+from earshot.functions.decode import field, parse_json, rows_where, whole_number
 from earshot.schemas import (
     ARTIST,
     END_TIME_TEXT,
@@ -34,6 +35,36 @@ NO_OWNER = "no_owner"
 _JSON_ARRAY_START = r"^[ \t\r\n]*\["
 
 
+def listener_folder(spark: SparkSession, root: str, user_id: str) -> str:
+    """The folder ``user_id=<id>`` of a listener; characters that a folder name cannot hold are escaped."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{root.rstrip('/')}/{USER}={escape(user_id)}"
+
+
+def read_folder(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
+    """Export files laid out as ``user_id=<id>/<file_id>.json``: ``file_id, user_id, path, content``.
+
+    With ``user_id``, only that listener's folder is listed and read; a
+    listener without one has no files. Ids are taken as text, whatever they
+    look like. Files with other names are ignored.
+    """
+    path = root if user_id is None else listener_folder(spark, root, user_id)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return spark.createDataFrame([], f"file_id long, {USER} string, path string, content string")
+    files = (
+        spark.read.schema(f"value string, {USER} string")
+        .option("basePath", root)
+        .option("pathGlobFilter", "*.json")
+        .text(path, wholetext=True)
+    )
+    name = F.regexp_extract("_metadata.file_name", r"^(\d+)\.json$", 1)
+    named = files.select(
+        name.try_cast("long").alias("file_id"), USER, F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    )
+    return named.where(F.col("file_id").isNotNull())
+
+
 def _elements(files: DataFrame) -> DataFrame:
     """Files with their content parsed as an array of VARIANT (NULL if not one)."""
     content = F.col("content")
@@ -49,32 +80,34 @@ def export_rejects(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("elements").isNull(), F.lit(NOT_JSON_ARRAY)).when(
         F.col(USER).isNull(), F.lit(NO_OWNER)
     )
-    return (
-        _elements(files)
-        .select("file_id", USER, "path", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    judged = _elements(files).select("file_id", USER, "path", reason.alias("reason"))
+    return rows_where(judged, F.col("reason").isNotNull(), ["file_id", USER, "path", "reason"])
 
 
 def export_records(files: DataFrame) -> DataFrame:
-    """One row per array element of every readable file: file_id, pos, user_id, rec."""
-    return _elements(files).select(
-        "file_id", USER, F.posexplode("elements").alias("pos", "rec")
-    ).select("file_id", F.col("pos").cast("int").alias("pos"), USER, "rec")
+    """One row per array element of every readable file: file_id, pos, user_id, rec.
+
+    Rows of files without elements are dropped afterwards: Spark turns a plain
+    explode into a filter on the array, which would parse each file again.
+    """
+    records = _elements(files).select("file_id", USER, F.posexplode_outer("elements").alias("pos", "rec"))
+    return records.where(F.col("pos").isNotNull()).select("file_id", F.col("pos").cast("int").alias("pos"), USER, "rec")
 
 
 def history_plays(files: DataFrame) -> DataFrame:
     """Exported plays, one row per array element, owner from the upload folder."""
     rec = F.col("rec")
-    ms = field(rec, WIRE_MS)
-    return export_records(files).select(
+    texts = {END_TIME_TEXT: WIRE_END_TIME, ARTIST: WIRE_ARTIST, TRACK: WIRE_TRACK}
+    fields = export_records(files).select(
         "file_id",
         "pos",
         USER,
-        F.try_variant_get(rec, f"$.{WIRE_END_TIME}", "string").alias(END_TIME_TEXT),
-        F.try_variant_get(rec, f"$.{WIRE_ARTIST}", "string").alias(ARTIST),
-        F.try_variant_get(rec, f"$.{WIRE_TRACK}", "string").alias(TRACK),
-        F.when(whole_number(ms), F.variant_get(ms, "$", "bigint")).alias(MS),
+        *[F.try_variant_get(rec, f"$.{wire}", "string").alias(name) for name, wire in texts.items()],
+        field(rec, WIRE_MS).alias("ms"),
+    )
+    ms = F.col("ms")
+    return fields.select(
+        "file_id", "pos", USER, *texts, F.when(whole_number(ms), F.variant_get(ms, "$", "bigint")).alias(MS)
     )
 
 
@@ -105,15 +138,9 @@ def encode_plays(files: DataFrame) -> DataFrame:
     is SQL NULL and dropped by ``to_json``; a JSON null is a VARIANT null and
     written as null.
     """
-    rec = F.col("rec")
-    message = F.struct(
-        *[
-            _as_written(field(rec, name)).alias(name)
-            for name in (WIRE_END_TIME, WIRE_ARTIST, WIRE_TRACK, WIRE_MS)
-        ],
-        F.col(USER).alias(WIRE_UID),
-    )
-    return owned_records(files).select(
-        "file_id", "pos", USER, F.to_json(message).alias("value")
+    names = [WIRE_END_TIME, WIRE_ARTIST, WIRE_TRACK, WIRE_MS]
+    fields = owned_records(files).select(
+        "file_id", "pos", USER, *[field(F.col("rec"), name).alias(name) for name in names]
     )
-
+    message = F.struct(*[_as_written(F.col(name)).alias(name) for name in names], F.col(USER).alias(WIRE_UID))
+    return fields.select("file_id", "pos", USER, F.to_json(message).alias("value"))
