@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions import decode
 from earshot.schemas import ARTIST, END_TIME, MAX_INT32, MS, TOTAL, TRACK, USER
 
 LEVEL = "level"
@@ -99,3 +100,19 @@ def resend_audit(plays: DataFrame) -> DataFrame:
             "dedup_total_ms",
         )
     )
+
+
+def intake(messages: DataFrame) -> DataFrame:
+    """Messages per minute of arrival: how many, how many accepted, and how many rejected for each reason."""
+    judged = decode.classify_messages(messages, ["broker_time"])
+    reasons = [decode.MALFORMED, decode.NO_LISTENER, decode.BAD_DURATION]
+    return judged.groupBy(F.date_trunc("minute", "broker_time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
+    )
+
+
+def merge_intake(parts: DataFrame) -> DataFrame:
+    """The counts of all messages that ``parts``, counts of some of them each, were made from."""
+    return parts.groupBy("minute").agg(*[F.sum(name).alias(name) for name in parts.columns if name != "minute"])

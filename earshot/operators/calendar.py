@@ -1,4 +1,4 @@
-"""Listening by calendar day and year, and favourites that have fallen silent.
+"""Listening by hour, day, month and year, and favourites that have fallen silent.
 
 Dates are those written in the messages: event times are read as UTC and cut
 to days in UTC, whatever the session's time zone is.
@@ -15,6 +15,7 @@ from earshot.schemas import ARTIST, END_TIME, MS, RANK, TOTAL, TRACK, USER
 DAY_SECONDS = 86_400
 LAST_PLAYED = "last_played"
 QUIET_DAYS = 180
+ROLLING_DAYS = 28
 
 
 def day_of(time: Column) -> Column:
@@ -27,6 +28,41 @@ def daily_listening(plays: DataFrame) -> DataFrame:
     return plays.groupBy(USER, day_of(F.col(END_TIME)).alias("day")).agg(F.sum(MS).alias(TOTAL))
 
 
+def rolling_listening(daily: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+    """Time played in the ``days`` calendar days up to each day with plays, from ``daily_listening``.
+
+    The frame moves by dates, not rows, so days without plays take up their place.
+    """
+    number = F.unix_date("day")
+    recent = Window.partitionBy(USER).orderBy(number).rangeBetween(1 - days, 0)
+    return daily.where(F.col("day").isNotNull()).select(USER, "day", F.sum(TOTAL).over(recent).alias(TOTAL))
+
+
+def listening_hours(plays: DataFrame) -> DataFrame:
+    """Time played by hour of the day, per listener and month, and the change from the month before.
+
+    Both are maps from hour to milliseconds. Unknown durations count as 0. A
+    month before without plays, or an hour missing on one side, counts as 0.
+    """
+    dated = plays.where(F.col(END_TIME).isNotNull())
+    hour = F.floor(F.pmod(F.unix_seconds(END_TIME), F.lit(DAY_SECONDS)) / 3600).cast("int").alias("hour")
+    month = F.trunc(day_of(F.col(END_TIME)), "month").alias("month")
+    hours = dated.groupBy(USER, month, hour).agg(F.coalesce(F.sum(MS), F.lit(0)).alias("ms"))
+    months = hours.groupBy(USER, "month").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "ms"))).alias("ms_by_hour")
+    )
+    in_order = Window.partitionBy(USER).orderBy("month")
+    follows = F.lag("month").over(in_order) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("ms_by_hour").over(in_order))
+    nothing = F.create_map().cast("map<int,bigint>")
+    change = F.map_zip_with(
+        "ms_by_hour",
+        F.coalesce("before", nothing),
+        lambda hour, now, then: F.coalesce(now, F.lit(0)) - F.coalesce(then, F.lit(0)),
+    )
+    return months.withColumn("before", before).select(USER, "month", "ms_by_hour", change.alias("change_by_hour"))
+
+
 def _best(*order: tuple[str, Column]) -> Column:
     """The smallest struct of the named values, each with NULL last, in a group."""
     fields = [part for name, value in order for part in (value.isNull().alias(f"no_{name}"), value.alias(name))]

@@ -65,7 +65,8 @@ def settled_snapshots(
     Poll p sees plays that arrived before ``start + p days``. A snapshot is
     empty when it holds no play; the first poll p >= lookback + 1 whose
     snapshot and snapshot p - lookback are both non-empty with equal totals
-    (NULL equal to NULL) is returned, or NULL.
+    (NULL equal to NULL) is returned, or NULL. A play without a time of
+    arrival is in no snapshot.
 
     Plays are first reduced to one row per listener and arrival day (at most
     polls + 1 rows per listener, however active), then the running snapshots
@@ -76,7 +77,7 @@ def settled_snapshots(
         / F.lit(86_400_000_000)
     ).cast("int")
     daily = (
-        plays.select(USER, MS, F.least(F.greatest(day, F.lit(-1)), F.lit(polls)).alias("day"))
+        plays.select(USER, MS, F.least(F.greatest(F.coalesce(day, F.lit(polls)), F.lit(-1)), F.lit(polls)).alias("day"))
         .groupBy(USER, "day")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import decode, display
-from earshot.operators import audits, calendar, ranking, snapshots, totals
+from earshot.operators import audits, calendar, ranking, reach, runs, snapshots, totals
 from earshot.plans import serving
-from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
+from earshot.schemas import ARTIST, END_TIME, MS, TOTAL, TRACK, USER
 from earshot.session import run_dir, staged
 from earshot.sources.store import VersionedStore
 from earshot.sources.tables import read_messages
@@ -182,6 +182,38 @@ def forgotten_favourites(
     return calendar.forgotten_favourites(tracks, quiet_days, k)
 
 
+def rolling_listening(spark: SparkSession, root: str, days: int = calendar.ROLLING_DAYS) -> DataFrame:
+    """Each listener's time over the last 28 days, for every day they listened."""
+    return calendar.rolling_listening(daily_listening(spark, root), days)
+
+
+def listening_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's time by hour of the day, per month, and how it changed."""
+    return calendar.listening_hours(plays(spark, root))
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's listening sessions, with gaps of at most 30 minutes between plays."""
+    return runs.sessions(plays(spark, root))
+
+
+def artist_reach(spark: SparkSession, root: str, state: str | None = None, measure: bool = True) -> DataFrame:
+    """Listeners per artist and month, answered from stored daily sketches.
+
+    The sketches are added to the store under ``state``, a new folder by
+    default. With ``measure``, the estimates are also compared with exact
+    counts, and the table ``reach_errors`` is published beside the sketches.
+    """
+    state = state or run_dir(spark, "artist_reach")
+    store = VersionedStore(f"{state}/sketches")
+    listened = plays(spark, root, [USER, END_TIME, ARTIST])
+    store.add_part(spark, "daily_listeners", reach.daily_listeners(listened), "all messages", reach.merge_days)
+    found = reach.monthly_reach(store.read(spark, "daily_listeners"))
+    if measure:
+        VersionedStore(f"{state}/audit").publish(spark, {"reach_errors": reach.reach_errors(listened, found)})
+    return found
+
+
 def overflow_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals at any level that would overflow a 32-bit integer column."""
     return audits.overflow_totals(*all_levels(spark, root))

@@ -12,6 +12,7 @@ Messages always leave here with the fixed message schema:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -117,6 +118,27 @@ def publish(messages: DataFrame, target: KafkaTopic | str) -> None:
     ).write.mode("append").parquet(target)
 
 
+def replay(rows: DataFrame, time: str, folder: str) -> None:
+    """Write ``rows`` to ``folder`` day by day in order of the column ``time``, each day in a folder of its own.
+
+    The file stream source delivers files in the order they were written. So a
+    stream over ``<folder>/*`` sees the days in order, and rows of one day in
+    any order. Rows without a time come first. Days already written are skipped.
+    """
+    spark = rows.sparkSession
+    day = F.date_trunc("day", time)
+    days = sorted((row[0] for row in rows.select(day).distinct().collect()), key=lambda d: (d is not None, d))
+    for start in days:
+        path = f"{folder}/{start:%Y-%m-%d}" if start else f"{folder}/undated"
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+            continue
+        of_day = F.col(time).isNull()
+        if start:
+            of_day = (F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(start + dt.timedelta(days=1)))
+        rows.where(of_day).write.mode("append").parquet(path)
+
+
 def _next_offset(spark: SparkSession, folder: str) -> int:
     try:
         newest = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("msg_offset")).first()[0]

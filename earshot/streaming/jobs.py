@@ -13,22 +13,29 @@ and then stops; pass another trigger for an always-on job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions import decode
 from earshot.operators import audits, ranking, totals
 from earshot.plans.serving import LISTENERS, QUARANTINE, merge_increment, total_tables
-from earshot.schemas import ARTIST, END_TIME, MS, TOTAL, TRACK, USER
+from earshot.schemas import ARTIST, END_TIME, MS, RANK, TOTAL, TRACK, USER
 from earshot.sources import topic
 from earshot.sources.store import VersionedStore
 
 # Event-time watermark of the play stream. Totals are all-time, so it evicts
 # nothing and drops no play; it bounds state only in time-keyed consumers.
 WATERMARK_DELAY = "365 days"
+# Old versions of a table that is republished in full: enough for readers to finish with.
+KEEP_VERSIONS = 8
+# Files are in order by day, so a row may come up to a day later than others.
+FILE_LATENESS = "1 day"
+ANSWER_SECONDS = 600
+TRENDING = "trending_tracks"
 TOP_TRACKS = "top_tracks"
 TOP_ARTISTS = "top_artists"
 CHANGES = "changes"
@@ -79,7 +86,7 @@ def start_totals(
     queries over the same topic.
     """
     plays = decoded_stream(messages)
-    store = VersionedStore(f"{state}/serving")
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.publish(batch.sparkSession, total_tables(batch), version=batch_id)
@@ -119,7 +126,7 @@ def start_dedup_totals(
     ``merged_totals`` sums up on reading. The batch id names the increment, so
     a re-run batch is not added twice.
     """
-    store = VersionedStore(f"{state}/serving")
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first_seen") == F.col("last_seen"))
@@ -152,7 +159,7 @@ def start_listener_totals(
     messages: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
 ) -> StreamingQuery:
     """Running listener totals over a watermarked stream (late plays still count)."""
-    store = VersionedStore(f"{state}/serving")
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.publish(batch.sparkSession, {LISTENERS: batch}, version=batch_id)
@@ -178,7 +185,7 @@ def start_top_tracks(
     Ranking is not a streaming operator, so it runs on each micro-batch's
     complete totals inside the sink.
     """
-    store = VersionedStore(f"{state}/serving")
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.publish(
@@ -202,7 +209,7 @@ def start_top_artists(
     wait: bool = True,
 ) -> StreamingQuery:
     """Each listener's ranked top-k artists, re-ranked from the running totals per batch."""
-    store = VersionedStore(f"{state}/serving")
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.publish(
@@ -268,6 +275,93 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def start_summary(
+    messages: DataFrame,
+    state: str,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    trigger: Trigger = BOUNDED,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Keep a mergeable summary of all messages: each micro-batch adds its own to the stored ones.
+
+    ``merge`` of the stored parts gives the summary of everything so far, in
+    whatever order messages arrived. A re-run micro-batch is not added twice.
+    """
+    store = VersionedStore(f"{state}/serving", KEEP_VERSIONS)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add_part(batch.sparkSession, name, summarise(batch), f"{name}-{batch_id}", merge)
+
+    writer = messages.writeStream.foreachBatch(add).option("checkpointLocation", _checkpoint(state, name))
+    return _finish(trigger.apply(writer).start(), wait)
+
+
+def start_trending(
+    messages: DataFrame,
+    state: str,
+    k: int = ranking.DEFAULT_TOP_K,
+    trigger: Trigger = BOUNDED,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Publish the k most-played tracks of every week of arrival, one week from each midnight on, as it closes.
+
+    Messages must arrive in order of their days. A week closes when a message
+    from after its end arrives, accepted or not. Its sums are then handed to
+    the sink once and forgotten.
+    """
+    store = VersionedStore(f"{state}/serving")
+    accepted = F.col("reason").isNull()
+    decoded = decode.classify_messages(messages.withWatermark("broker_time", "0 seconds"), ["broker_time"])
+    sums = decoded.groupBy(
+        F.window("broker_time", "7 days", "1 day").alias("week"),
+        *[F.when(accepted, F.col(name)).alias(name) for name in (TRACK, ARTIST)],
+    ).agg(F.sum(F.when(accepted, F.col(MS))).alias(TOTAL), F.count_if(accepted).alias("plays"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        place = F.row_number().over(Window.partitionBy("week_start").orderBy(*ranking.track_order()))
+        closed = batch.where(F.col("plays") > 0).withColumn("week_start", F.col("week.start"))
+        ranked = closed.withColumn(RANK, place.cast("long")).where(F.col(RANK) <= k)
+        ranked = ranked.select("week_start", RANK, TRACK, ARTIST, TOTAL)
+        store.add_part(batch.sparkSession, TRENDING, ranked, f"{TRENDING}-{batch_id}", lambda weeks: weeks)
+
+    writer = (
+        sums.writeStream.outputMode("append")
+        .foreachBatch(publish)
+        .option("checkpointLocation", _checkpoint(state, TRENDING))
+    )
+    return _finish(trigger.apply(writer).start(), wait)
+
+
+def start_answers(
+    requests: DataFrame, reports: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
+) -> StreamingQuery:
+    """Match two streams: each request with the report stored for it within ten minutes.
+
+    An answered request is written when both have arrived, an unanswered one
+    once no answer can come any more. By then both streams have forgotten it.
+    """
+    asked = requests.select("request_id", "requested_uid", "requested_at").withWatermark("requested_at", FILE_LATENESS)
+    stored = (
+        reports.select(F.col("request_id").alias("answers"), "computed_at")
+        .withWatermark("computed_at", FILE_LATENESS)
+        .dropDuplicatesWithinWatermark(["answers"])
+    )
+    in_time = F.col("computed_at").between(
+        F.col("requested_at"), F.col("requested_at") + F.expr(f"INTERVAL {ANSWER_SECONDS} SECONDS")
+    )
+    writer = (
+        asked.join(stored, (F.col("request_id") == F.col("answers")) & in_time, "left_outer")
+        .drop("answers")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{state}/answers")
+        .option("checkpointLocation", _checkpoint(state, "answers"))
+    )
+    return _finish(trigger.apply(writer).start(), wait)
+
+
 def start_source_copy(
     messages: DataFrame, state: str, trigger: Trigger = BOUNDED, wait: bool = True
 ) -> StreamingQuery:

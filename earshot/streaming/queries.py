@@ -10,15 +10,21 @@ from its checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from earshot.functions import decode
+from earshot.operators import audits, runs
 from earshot.plans.ingest import history_ingest_job
 from earshot.plans.serving import LISTENERS, QUARANTINE, TRACKS, merged_totals
 from earshot.schemas import MESSAGE_SCHEMA
-from earshot.session import run_dir
+from earshot.session import run_dir, staged
 from earshot.sources import topic
 from earshot.sources.store import VersionedStore
-from earshot.sources.tables import PLAY_MESSAGES, table_path
+from earshot.sources.tables import CACHED_REPORTS, PLAY_MESSAGES, REPORT_REQUESTS, read_table, table_path
 from earshot.streaming import jobs
 
 # Files per micro-batch, so that a backlog does not become one batch.
@@ -167,6 +173,72 @@ def stream_rejects(spark: SparkSession, root: str, state: str | None = None) ->
     return spark.read.parquet(f"{state}/{QUARANTINE}")
 
 
+def _summary(
+    spark: SparkSession,
+    root: str,
+    state: str,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    jobs.start_summary(_messages(spark, root), state, name, summarise, merge)
+    return merge(_serving(spark, state, name))
+
+
+def stream_sessions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Each listener's listening sessions, kept by the stream; late plays may merge two."""
+    state = state or run_dir(spark, "stream_sessions")
+    return _summary(
+        spark, root, state, "sessions", lambda batch: runs.sessions(decode.plays(batch)), runs.merge_sessions
+    )
+
+
+def listening_streaks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Each listener's runs of days with listening, kept by the stream, and whether each is over."""
+    state = state or run_dir(spark, "listening_streaks")
+    found = _summary(
+        spark, root, state, "streaks", lambda batch: runs.streaks(decode.plays(batch)), runs.merge_streaks
+    )
+    return runs.ended_streaks(staged(found, "merged-streaks"))
+
+
+def intake_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Messages per minute of arrival, accepted and rejected, kept by the stream."""
+    state = state or run_dir(spark, "intake_monitor")
+    return _summary(spark, root, state, "intake", audits.intake, audits.merge_intake)
+
+
+def trending_tracks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The most-played tracks of every closed week of arrival, one week beginning each day."""
+    state = state or run_dir(spark, "trending_tracks")
+    topic.replay(read_table(spark, root, PLAY_MESSAGES), "broker_time", f"{state}/topic")
+    folder = topic.MessageFolder(f"{state}/topic/*", max_files_per_trigger=MAX_FILES)
+    jobs.start_trending(jobs.message_stream(spark, folder), state)
+    return _serving(spark, state, jobs.TRENDING)
+
+
+def stream_answered_requests(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Every report request with the time of the report that answered it within ten minutes.
+
+    Requests that the stream still holds at the end of both tables have no
+    answer and are added to those it has written.
+    """
+    state = state or run_dir(spark, "stream_answered_requests")
+    streams = []
+    for name, time in ((REPORT_REQUESTS, "requested_at"), (CACHED_REPORTS, "computed_at")):
+        rows = read_table(spark, root, name)
+        topic.replay(rows, time, f"{state}/{name}")
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", MAX_FILES)
+        streams.append(reader.parquet(f"{state}/{name}/*"))
+    jobs.start_answers(*streams, state)
+    columns = ["request_id", "requested_uid", "requested_at"]
+    requests = read_table(spark, root, REPORT_REQUESTS).select(*columns)
+    schema = T.StructType([*requests.schema, T.StructField("computed_at", T.TimestampType())])
+    answered = spark.read.schema(schema).parquet(f"{state}/answers")
+    waiting = requests.join(answered.select("request_id"), "request_id", "left_anti")
+    return answered.unionByName(waiting.withColumn("computed_at", F.lit(None).cast("timestamp")))
+
+
 def stream_source(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Every message delivered once, bytes unchanged, across a restart."""
     state = state or run_dir(spark, "stream_source")

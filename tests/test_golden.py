@@ -234,9 +234,10 @@ def test_settled_poll_example(spark):
     # Totals 1 at poll 1, 2 at poll 2 and 3 from poll 3 on; another listener rises every poll.
     rows = [("u", 1, t0 + hour), ("u", 1, t0 + 25 * hour), ("u", 1, t0 + 49 * hour)]
     rows += [("v", 1, t0 + dt.timedelta(days=d, hours=1)) for d in range(31)]
+    rows += [("w", 1, None)]
     plays = spark.createDataFrame(rows, "user_id string, ms_played long, broker_time timestamp")
     got = dict(snapshots.settled_snapshots(plays, t0).collect())
-    assert got == {"u": 9, "v": None}
+    assert got == {"u": 9, "v": None, "w": None}
 
 
 def test_empty_listener_id_is_rejected():
