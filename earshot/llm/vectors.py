@@ -1,9 +1,10 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-Each vector is described by the pivots (reference vectors) nearest to it. Near
-duplicates share most of them. An inverted list per pivot brings vectors
-together, and the cosine of every pair that meets in a list is then computed in
-double precision.
+Each vector is described by the pivots (reference vectors) nearest to it, in
+order of their distance. Near duplicates share most of them, and above all the
+nearest. An inverted list per pivot holds the vectors that it is one of the
+nearest pivots of. Vectors that meet in a list and share enough pivots are
+candidates, and their cosine is then computed in double precision.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from earshot.llm.common import components, in_groups, local_roots
 from earshot.session import staged
 
 LIST_BLOCK = 512
+# Pivots are held by the driver and by every task, so their number is bounded.
+MOST_PIVOTS = 8192
+# A vector is in the lists of this many of its pivots, the nearest.
+LISTS = 4
 
 
 def _usable() -> F.Column:
@@ -36,30 +41,34 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame, at_least: int = 64, apart: float = 0.8) -> list[list[float]]:
-    """Pivots drawn from the data by a hash of the id: at most about twice the square root of the row count.
+def choose_pivots(vectors: DataFrame, at_least: int = 64, apart: float = 0.8) -> list[np.ndarray]:
+    """Pivots drawn from the data by a hash of the id: about the square root of the row count, at most MOST_PIVOTS.
 
-    So an inverted list grows more slowly than the data. A drawn vector whose
-    cosine with an earlier pivot exceeds ``apart`` is passed over: many pivots
-    within one large group of near copies would order its members by chance.
+    So a list grows more slowly than the data. A drawn vector whose cosine with
+    an earlier pivot exceeds ``apart`` is passed over: many pivots within one
+    large group of near copies would order its members by chance.
     """
     count, rows = at_least, vectors.count()
-    while count * count < rows:
+    while count * count < rows and count < MOST_PIVOTS:
         count *= 2
     drawn = vectors.orderBy(F.xxhash64("node"), "node").limit(2 * count).select("embedding").collect()
-    pivots, units = [], {}
+    pivots: list[np.ndarray] = []
+    chosen: dict[int, np.ndarray] = {}
+    filled: dict[int, int] = {}
     for (vector,) in drawn:
         unit = np.array(vector, np.float64)
         unit /= np.linalg.norm(unit)
-        near = units.setdefault(len(vector), [])
-        if len(pivots) < count and not (near and (np.array(near) @ unit).max() > apart):
-            pivots.append(vector)
-            near.append(unit)
+        size = len(unit)
+        near = chosen.setdefault(size, np.zeros((count, size)))
+        known = filled.get(size, 0)
+        if len(pivots) < count and (near[:known] @ unit).max(initial=-1) <= apart:
+            near[known], filled[size] = unit, known + 1
+            pivots.append(unit)
     return pivots
 
 
-def _nearest(pivots: list[list[float]], prefix: int):
-    """A task that adds to each vector its nearest pivots, in the order of their numbers."""
+def _nearest(pivots: list[np.ndarray], prefix: int):
+    """A task that adds to each vector its nearest pivots, the nearest first."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,32 +78,46 @@ def _nearest(pivots: list[list[float]], prefix: int):
                     fitted[k, : min(width, len(pivot))] = pivot[:width]
                 length = np.linalg.norm(fitted, axis=1, keepdims=True)
                 near = _unit(rows["embedding"]) @ (fitted / np.where(length > 0, length, 1)).T
-                depth = min(prefix, len(pivots))
-                nearest = np.sort(np.argpartition(-near, depth - 1, axis=1)[:, :depth], axis=1)
+                some = np.argpartition(-near, prefix - 1, axis=1)[:, :prefix]
+                rank = np.argsort(-np.take_along_axis(near, some, axis=1), axis=1, kind="stable")
+                nearest = np.take_along_axis(some, rank, axis=1)
                 yield rows.assign(pivots=list(nearest.astype(np.int32)))
 
     return run
 
 
-def _links(similarity: float):
-    """A task that links the vectors of one group of one pivot's list."""
+def _holds(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``known`` values each row of ``values`` holds, as 0 and 1."""
+    has = np.zeros((len(values), len(known) + 1), np.float32)
+    place = np.searchsorted(known, values)
+    place[np.append(known, known[-1:] + 1 if len(known) else 0)[place] != values] = len(known)
+    has[np.arange(len(values))[:, None], place] = 1
+    return has[:, : len(known)]
+
+
+def _links(similarity: float, shared: int):
+    """A task that links the vectors of one group of one list."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        pivot = rows["pivot"].iloc[0]
-        nearest = np.stack(rows["pivots"].to_numpy())
-        known, column = np.unique(nearest, return_inverse=True)
-        has = np.zeros((len(rows), len(known)), np.float32)
-        has[np.arange(len(rows))[:, None], column.reshape(nearest.shape)] = 1
-        earlier = has[:, : np.searchsorted(known, pivot)]
-        # A pair belongs to the list of the first pivot that it shares, so it is counted once.
-        near = earlier @ earlier.T == 0
+        near = np.ones((len(rows), len(rows)), bool)
+        if shared:
+            pivots = np.stack(rows["pivots"].to_numpy())
+            has = _holds(pivots, np.unique(pivots))
+            near = has @ has.T >= shared
+            # A pair belongs to the first list that it shares, so it is counted once.
+            lists = pivots[:, :LISTS]
+            earlier = np.unique(lists[lists < rows["list"].iloc[0]])
+            if len(earlier):
+                has = _holds(lists, earlier)
+                near &= has @ has.T == 0
         own = rows["own"].to_numpy()
         if rows["low"].iloc[0] != rows["high"].iloc[0]:
             near &= own[:, None] != own[None, :]
         np.fill_diagonal(near, False)
-        unit = _unit(rows["embedding"])
-        near &= unit @ unit.T >= similarity
-        near &= near.T
+        if near.any():
+            unit = _unit(rows["embedding"])
+            near &= unit @ unit.T >= similarity
+            near &= near.T
         left, right = np.nonzero(near)
         root = local_roots(len(rows), left, right)
         node = rows["node"].to_numpy()
@@ -105,7 +128,7 @@ def _links(similarity: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, similarity: float = 0.98, prefix: int = 8, shared: int = 4
+    vectors: DataFrame, similarity: float = 0.98, prefix: int = 8, shared: int = 3
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` of every row of ``vectors(vec_id, embedding, label)``.
 
@@ -114,10 +137,10 @@ def near_duplicate_vectors(
     Vectors that are null, empty, zero or hold a null or non-finite component
     link with nothing, as do rows with a null label or id; vectors of different
     lengths never link. Equal vectors are compared once and counted as often
-    as they occur. Two vectors that share ``shared`` of their ``prefix``
-    nearest pivots have one in common among the first ``prefix - shared + 1``,
-    so only those lists are filled. Most pairs that share fewer meet there too
-    and are compared as well: the more pivots there are, the fewer a pair shares.
+    as they occur. Only vectors that share a list and at least ``shared`` of
+    their ``prefix`` nearest pivots are compared. A few pairs close to the limit
+    miss each other so. With ``shared=0`` every pair of a label is compared,
+    which finds all links at a cost that grows with the square of the rows.
     """
     usable = vectors.select("vec_id", "embedding", "label").where(_usable())
     classes = staged(
@@ -126,7 +149,7 @@ def near_duplicate_vectors(
         .withColumn("width", F.size("embedding")),
         "vector-classes",
     )
-    pivots = choose_pivots(classes)
+    pivots = choose_pivots(classes) if shared else []
     found = staged(_found(classes, pivots, similarity, prefix, shared), "vector-links")
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -154,18 +177,17 @@ def near_duplicate_vectors(
     )
 
 
-def _found(classes: DataFrame, pivots: list, similarity: float, prefix: int, shared: int) -> DataFrame:
-    label = classes.schema["label"].dataType.simpleString()
-    element = classes.schema["embedding"].dataType.simpleString()
-    columns = f"label {label}, embedding {element}, node long, copies long, width int"
-    described = (
-        classes.withColumn("node", F.col("node").cast("long")).mapInPandas(
-            _nearest(pivots, prefix), f"{columns}, pivots array<int>"
-        )
-        if pivots
-        else classes.withColumn("pivots", F.array().cast("array<int>"))
-    )
-    lists = described.withColumn("pivot", F.explode(F.slice("pivots", 1, max(1, prefix - shared + 1))))
-    keys = ["label", "width", "pivot"]
+def _found(
+    classes: DataFrame, pivots: list[np.ndarray], similarity: float, prefix: int, shared: int
+) -> DataFrame:
+    classes = classes.withColumn("node", F.col("node").cast("long"))
+    if shared == 0 or len(pivots) <= prefix:
+        # So few pivots tell nothing apart: all vectors of a label share one list.
+        shared, lists = 0, classes.withColumn("list", F.lit(0))
+    else:
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in classes.schema)
+        described = classes.mapInPandas(_nearest(pivots, prefix), f"{columns}, pivots array<int>")
+        lists = described.withColumn("list", F.explode(F.slice("pivots", 1, LISTS)))
+    keys = ["label", "width", "list"]
     groups = in_groups(lists, keys, "node", LIST_BLOCK).groupBy(*keys, "low", "high")
-    return groups.applyInPandas(_links(similarity), "node long, links long, root long")
+    return groups.applyInPandas(_links(similarity, shared), "node long, links long, root long")
