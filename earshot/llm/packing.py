@@ -29,6 +29,9 @@ PIECE = 320
 GROUP_WINDOWS = 64
 SPARE = 6  # tokens left free per window for the imbalance that remains
 KNOWN_WORDS = 1 << 20
+# Marks that often close a word, and a run of them between an ASCII letter and white space.
+MARKS = ".,!?#$%&*"
+CLOSING = rb"([.,!?#$%&*](?<=[A-Za-z].)[.,!?#$%&*]*)(?=\s|\Z)"
 PACKED = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -79,7 +82,9 @@ class Encoder:
 
     Most words are plain letters with at most one full stop or comma behind.
     They need no normalising or splitting beyond a look-up per letter, so they
-    go straight to the tokenizer's model.
+    go straight to the tokenizer's model. Where the tokenizer sees no difference,
+    capitals are made small and closing marks are cut off first, so that fewer
+    different words are left.
     """
 
     def __init__(self, definition: str) -> None:
@@ -92,6 +97,11 @@ class Encoder:
                 self.letters[ord(letter)] = "".join(part for part, _ in parts)
         self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]?)").fullmatch
         self.marks = {mark: self._encode([mark])[0] for mark in (".", ",")} | {"": []}
+        letters = "".join(map(chr, range(ord("a"), ord("z") + 1)))
+        self.small_letters = letters.translate(self.letters) == letters and self.plain(letters) is not None
+        self.same_case = self._encode([letters]) == self._encode([letters.upper()])
+        joined, apart = ([f"a{gap}{mark}{MARKS}" for mark in MARKS] for gap in ("", " "))
+        self.cut_marks = re.compile(CLOSING).sub if self._encode(joined) == self._encode(apart) else None
         self.forget()
 
     def forget(self) -> None:
@@ -106,7 +116,9 @@ class Encoder:
         """Remember the ids of new words."""
         encoded, others, model = [], [], self.tokenizer.model
         for place, word in enumerate(words):
-            if found := self.plain(word):
+            if self.small_letters and word.isascii() and word.isalpha() and word.islower():
+                encoded.append([t.id for t in model.tokenize(word)])
+            elif found := self.plain(word):
                 letters, mark = found.groups()
                 encoded.append([t.id for t in model.tokenize(letters.translate(self.letters))] + self.marks[mark])
             else:
@@ -124,6 +136,10 @@ class Encoder:
             self.forget()
         known, coded = len(self.code), []
         for text in texts:
+            if self.same_case:
+                text = text.lower()  # ASCII letters only
+            if self.cut_marks:
+                text = self.cut_marks(rb" \1", text)
             words = text.split()  # at ASCII white space
             coded.append(np.fromiter(map(self.code.__getitem__, words), np.int64, len(words)))
         self._learn([word.decode() for word in islice(self.code, known, None)])
