@@ -29,11 +29,11 @@ def publish_daily(
     """Publish the totals over all messages that had arrived by the end of each day, one version a day.
 
     The messages are decoded once, into totals per day of arrival. Each
-    publication adds its day to the one before. Versions already in the store
-    are not published again.
+    publication adds its day to the one before. Messages without a time of
+    arrival are in none. Versions already in the store are not published again.
     """
     names = [USER, TRACK, ARTIST]
-    arrived = decode.decoded_with(messages, ["broker_time"])
+    arrived = decode.decoded_with(messages, ["broker_time"]).where(F.col("broker_time").isNotNull())
     number = F.greatest(F.datediff(day_of(F.col("broker_time")), F.lit(first_day)) + 1, F.lit(1)).alias("publication")
     daily = staged(arrived.groupBy(number, *names).agg(F.sum(MS).alias(TOTAL)), "daily-totals")
     for publication in range(max(1, store.next_version(spark)), publications + 1):

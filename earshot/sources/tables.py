@@ -30,15 +30,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that lands in fewer partitions than the cluster has cores.
+    """Spread an input that lands in so few partitions that most of the cluster's cores would idle.
 
     A file stored as a single row group cannot be split, so it is scanned by
     one task; everything downstream of it (JSON decoding above all) would run
-    on one core. A round-robin repartition spreads it. Large inputs already
-    come in many partitions and are returned unchanged, without a shuffle.
+    on one core. A round-robin repartition spreads it. That pays only if at
+    least four times as many cores get to work. An input with more partitions
+    is returned unchanged, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores)
     return df
 

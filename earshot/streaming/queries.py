@@ -208,12 +208,28 @@ def intake_monitor(spark: SparkSession, root: str, state: str | None = None) ->
     return _summary(spark, root, state, "intake", audits.intake, audits.merge_intake)
 
 
+def _in_order(spark: SparkSession, root: str, name: str, time: str, state: str) -> DataFrame:
+    """The rows of a table as a stream, in order of the days of ``time``.
+
+    A table of one file comes as one micro-batch, in which no row is late.
+    Others are written out day by day first.
+    """
+    rows = read_table(spark, root, name)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", MAX_FILES)
+    files = rows.inputFiles()
+    if len(files) > 1:
+        topic.replay(rows, time, f"{state}/{name}")
+        return reader.parquet(f"{state}/{name}/*")
+    if files and files[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(table_path(root, name))
+
+
 def trending_tracks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The most-played tracks of every closed week of arrival, one week beginning each day."""
     state = state or run_dir(spark, "trending_tracks")
-    topic.replay(read_table(spark, root, PLAY_MESSAGES), "broker_time", f"{state}/topic")
-    folder = topic.MessageFolder(f"{state}/topic/*", max_files_per_trigger=MAX_FILES)
-    jobs.start_trending(jobs.message_stream(spark, folder), state)
+    messages = _in_order(spark, root, PLAY_MESSAGES, "broker_time", state)
+    jobs.start_trending(messages.repartition(spark.sparkContext.defaultParallelism), state)
     return _serving(spark, state, jobs.TRENDING)
 
 
@@ -224,15 +240,12 @@ def stream_answered_requests(spark: SparkSession, root: str, state: str | None =
     answer and are added to those it has written.
     """
     state = state or run_dir(spark, "stream_answered_requests")
-    streams = []
-    for name, time in ((REPORT_REQUESTS, "requested_at"), (CACHED_REPORTS, "computed_at")):
-        rows = read_table(spark, root, name)
-        topic.replay(rows, time, f"{state}/{name}")
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", MAX_FILES)
-        streams.append(reader.parquet(f"{state}/{name}/*"))
-    jobs.start_answers(*streams, state)
-    columns = ["request_id", "requested_uid", "requested_at"]
-    requests = read_table(spark, root, REPORT_REQUESTS).select(*columns)
+    jobs.start_answers(
+        _in_order(spark, root, REPORT_REQUESTS, "requested_at", state),
+        _in_order(spark, root, CACHED_REPORTS, "computed_at", state),
+        state,
+    )
+    requests = read_table(spark, root, REPORT_REQUESTS).select("request_id", "requested_uid", "requested_at")
     schema = T.StructType([*requests.schema, T.StructField("computed_at", T.TimestampType())])
     answered = spark.read.schema(schema).parquet(f"{state}/answers")
     waiting = requests.join(answered.select("request_id"), "request_id", "left_anti")
