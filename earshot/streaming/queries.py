@@ -73,15 +73,17 @@ def stream_totals(spark: SparkSession, root: str, state: str | None = None) -> D
 def stream_recovery(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stop after the first micro-batch and restart on the same checkpoint, which does the rest.
 
-    Micro-batches are of one file here, so a table of several files is really
-    cut off midway.
+    A micro-batch is a quarter of the table's files here, so a table of several
+    files is really cut off midway. As every micro-batch republishes all
+    totals, their number must not grow with the table.
     """
     state = state or run_dir(spark, "stream_recovery")
-    first = jobs.start_totals(_messages(spark, root, 1), state, wait=False)
+    quarter = max(1, len(read_table(spark, root, PLAY_MESSAGES).inputFiles()) // 4)
+    first = jobs.start_totals(_messages(spark, root, quarter), state, wait=False)
     while first.isActive and first.lastProgress is None:
         first.awaitTermination(0.1)
     first.stop()
-    jobs.start_totals(_messages(spark, root, 1), state)
+    jobs.start_totals(_messages(spark, root, quarter), state)
     return _serving(spark, state, TRACKS)
 
 

@@ -40,6 +40,14 @@ def test_recovery_resumes_midway(spark, many_files, work):
     assert VersionedStore(f"{work}/serving").commit(spark).version > 1
 
 
+def test_recovery_republishes_no_more_often_for_more_files(spark, small_root, work):
+    messages = spark.read.parquet(f"{small_root}/play_messages.parquet")
+    messages.repartition(12).write.parquet(f"{work}/in/play_messages.parquet")
+    found = streams.stream_recovery(spark, f"{work}/in", f"{work}/state")
+    assert rows(found) == rows(plays.track_totals(spark, f"{work}/in").select(found.columns))
+    assert VersionedStore(f"{work}/state/serving").commit(spark).version < 5
+
+
 def test_a_reader_keeps_to_one_publication(spark, work):
     store = VersionedStore(work)
 
