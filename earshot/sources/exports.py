@@ -41,6 +41,12 @@ def listener_folder(spark: SparkSession, root: str, user_id: str) -> str:
     return f"{root.rstrip('/')}/{USER}={escape(user_id)}"
 
 
+def folder_escapes(spark: SparkSession) -> dict[int, str]:
+    """The same escapes as a table for ``str.translate``, for tasks that name folders themselves."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return {code: escape(chr(code)) for code in range(1, 128)}
+
+
 def read_folder(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
     """Export files laid out as ``user_id=<id>/<file_id>.json``: ``file_id, user_id, path, content``.
 
