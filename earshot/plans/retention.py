@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions import decode
 from earshot.operators.calendar import day_of
 from earshot.plans.reports import AS_OF, TTL_SECONDS, fresh_reports, stored_reports
-from earshot.plans.serving import LISTENERS, TRACKS, total_tables
+from earshot.plans.serving import LEVEL_COLUMNS, LISTENERS
 from earshot.schemas import ARTIST, MS, TOTAL, TRACK, USER
 from earshot.session import run_dir, staged
 from earshot.sources.store import VersionedStore
@@ -23,26 +23,46 @@ KEEP = 7
 REPORTS = "reports"
 
 
+def running_totals(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals per ``keys`` up to each publication that changed them.
+
+    A row holds from its ``publication`` on, up to the one before ``until``
+    (NULL: for good). So the rows of any publication are found by a filter.
+    """
+    added = daily.groupBy("publication", *keys).agg(F.sum(TOTAL).alias("added"))
+    so_far = Window.partitionBy(*keys).orderBy("publication")
+    return added.select(
+        *keys,
+        F.sum("added").over(so_far).alias(TOTAL),
+        "publication",
+        F.lead("publication").over(so_far).alias("until"),
+    )
+
+
 def publish_daily(
     spark: SparkSession, messages: DataFrame, store: VersionedStore, first_day: dt.date, publications: int
 ) -> None:
     """Publish the totals over all messages that had arrived by the end of each day, one version a day.
 
-    The messages are decoded once, into totals per day of arrival. Each
-    publication adds its day to the one before. Messages without a time of
-    arrival are in none. Versions already in the store are not published again.
+    The messages are decoded once, into totals per day of arrival, and summed
+    up once for all publications, so that none of them shuffles the totals
+    again. Messages without a time of arrival are in none. Versions already in
+    the store are not published again.
     """
-    names = [USER, TRACK, ARTIST]
+    first = max(1, store.next_version(spark))
+    if first > publications:
+        return
     arrived = decode.decoded_with(messages, ["broker_time"]).where(F.col("broker_time").isNotNull())
     number = F.greatest(F.datediff(day_of(F.col("broker_time")), F.lit(first_day)) + 1, F.lit(1)).alias("publication")
-    daily = staged(arrived.groupBy(number, *names).agg(F.sum(MS).alias(TOTAL)), "daily-totals")
-    for publication in range(max(1, store.next_version(spark)), publications + 1):
-        rows = daily.where(F.col("publication") == publication).drop("publication")
-        before = store.read(spark, TRACKS)
-        if before is not None:
-            rows = before.unionByName(rows)
-        tracks = rows.groupBy(*names).agg(F.sum(TOTAL).alias(TOTAL))
-        store.publish(spark, total_tables(tracks), version=publication)
+    daily = staged(arrived.groupBy(number, USER, TRACK, ARTIST).agg(F.sum(MS).alias(TOTAL)), "daily-totals")
+    running = {
+        name: staged(running_totals(daily, [key for key in columns if key != TOTAL]), f"running-{name}")
+        for name, columns in LEVEL_COLUMNS.items()
+    }
+    for publication in range(first, publications + 1):
+        current = (F.col("publication") <= publication) & (F.col("until").isNull() | (F.col("until") > publication))
+        tables = {name: rows.where(current).drop("publication", "until") for name, rows in running.items()}
+        store.publish(spark, tables, version=publication)
 
 
 def expire_reports(spark: SparkSession, root: str, store: VersionedStore, as_of: dt.datetime, ttl: int) -> None:

@@ -67,3 +67,25 @@ def test_daily_publications_and_expired_reports(spark, work):
         assert len(folders(f"{work}/state/reports")) == 1
         kept = VersionedStore(f"{work}/state/reports").read(spark, "reports").collect()
         assert [r.computed_at for r in kept] == [dt.datetime(2024, 7, 31, 23, 50, 1)]
+
+
+def test_publications_do_not_shuffle_the_totals_again(spark, work, monkeypatch):
+    """Every publication filters totals that were summed up once; a total without durations stays NULL."""
+    plans, publish = [], VersionedStore.publish
+
+    def watched(self, session, tables, **options):
+        plans.append(tables["track_totals"]._jdf.queryExecution().executedPlan().toString())
+        return publish(self, session, tables, **options)
+
+    monkeypatch.setattr(VersionedStore, "publish", watched)
+    durations = [None, 5, 7, None]
+    plays = [play("u", "2024-01-01 10:00", "A", "t", ms) for ms in durations] + [play("v", "2024-01-01 10:00", None, "t", 1)]
+    messages = spark.createDataFrame(message_rows(plays, start=dt.datetime(2024, 7, 1, 12, tzinfo=UTC), step_hours=24), MESSAGE_SCHEMA)
+    store = VersionedStore(work)
+    retention.publish_daily(spark, messages, store, dt.date(2024, 7, 1), 6)
+    assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
+    wanted = [[("u", None)], [("u", 5)], [("u", 12)], [("u", 12)], [("u", 12), ("v", 1)], [("u", 12), ("v", 1)]]
+    for commit, totals in zip(store.commits(spark), wanted, strict=True):
+        for name in ("track_totals", "artist_totals", "listener_totals"):
+            found = store.read(spark, name, commit=commit).select("user_id", "total_ms").collect()
+            assert sorted(tuple(row) for row in found) == totals
