store_retention_job: publications read only totals that have begun

Symptom: Each of the 31 daily publications read the running totals of the whole month, at all three levels, and the daily sums were read three times more.
Evidence: With 2.8 million messages the job read 33.8 million rows and shuffled 132 MB; almost all rows came from the scans that write the publications.
Fix: Running totals are stored by the publication they begin with, so later ones are not opened. Artist and listener totals come from the written finer level, and messages from after the last publication are left out before decoding.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1327 s, shuffle 1.70 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 2.68 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5133 -> 5269 s, shuffle 10.08 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 47.46 -> 18.52 GB, longest task 55 -> 65 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 1408 -> 1233 s, shuffle 1.70 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 2.68 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -23,17 +23,18 @@ KEEP = 7
 REPORTS = "reports"
 
 
-def running_totals(daily: DataFrame, keys: list[str]) -> DataFrame:
-    """Totals per ``keys`` up to each publication that changed them.
+def running_totals(plays: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals per ``keys`` up to each publication that changed them, from the time ``added`` by plays or finer totals.
 
     A row holds from its ``publication`` on, up to the one before ``until``
     (NULL: for good). So the rows of any publication are found by a filter.
     """
-    added = daily.groupBy("publication", *keys).agg(F.sum(TOTAL).alias("added"))
+    added = plays.groupBy("publication", *keys).agg(F.sum("added").alias("added"))
     so_far = Window.partitionBy(*keys).orderBy("publication")
     return added.select(
         *keys,
         F.sum("added").over(so_far).alias(TOTAL),
+        "added",
         "publication",
         F.lead("publication").over(so_far).alias("until"),
     )
@@ -44,24 +45,27 @@ def publish_daily(
 ) -> None:
     """Publish the totals over all messages that had arrived by the end of each day, one version a day.
 
-    The messages are decoded once, into totals per day of arrival, and summed
-    up once for all publications, so that none of them shuffles the totals
-    again. Messages without a time of arrival are in none. Versions already in
-    the store are not published again.
+    The messages are decoded once and summed up once for all publications, the
+    coarser totals from the finer ones, so that no publication shuffles the
+    totals again. The sums are stored by the publication that they begin with,
+    and a publication does not read those that begin later. Messages without a
+    time of arrival are in none. Versions already in the store are not
+    published again.
     """
     first = max(1, store.next_version(spark))
     if first > publications:
         return
-    arrived = decode.decoded_with(messages, ["broker_time"]).where(F.col("broker_time").isNotNull())
-    number = F.greatest(F.datediff(day_of(F.col("broker_time")), F.lit(first_day)) + 1, F.lit(1)).alias("publication")
-    daily = staged(arrived.groupBy(number, USER, TRACK, ARTIST).agg(F.sum(MS).alias(TOTAL)), "daily-totals")
-    running = {
-        name: staged(running_totals(daily, [key for key in columns if key != TOTAL]), f"running-{name}")
-        for name, columns in LEVEL_COLUMNS.items()
-    }
+    end = dt.datetime.combine(first_day + dt.timedelta(days=publications), dt.time(), dt.timezone.utc)
+    arrived = decode.decoded_with(messages.where(F.col("broker_time") < F.lit(end)), ["broker_time"])
+    number = F.greatest(F.datediff(day_of(F.col("broker_time")), F.lit(first_day)) + 1, F.lit(1))
+    finer = arrived.select(number.alias("publication"), USER, TRACK, ARTIST, F.col(MS).alias("added"))
+    running = {}
+    for name, columns in LEVEL_COLUMNS.items():
+        totals = running_totals(finer, [key for key in columns if key != TOTAL])
+        finer = running[name] = staged(totals, f"running-{name}", by="publication")
     for publication in range(first, publications + 1):
         current = (F.col("publication") <= publication) & (F.col("until").isNull() | (F.col("until") > publication))
-        tables = {name: rows.where(current).drop("publication", "until") for name, rows in running.items()}
+        tables = {name: rows.where(current).select(*LEVEL_COLUMNS[name]) for name, rows in running.items()}
         store.publish(spark, tables, version=publication)
 
 

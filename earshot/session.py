@@ -79,13 +79,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     Several branches of a plan can then share the result without computing it
     again. It survives a lost executor, and the planner knows its true size, so
-    it broadcasts only what is small.
+    it broadcasts only what is small. Rows are stored apart by the column
+    ``by``, if named, so that a filter on it opens only the files it needs.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    if by:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -89,3 +89,23 @@ def test_publications_do_not_shuffle_the_totals_again(spark, work, monkeypatch):
         for name in ("track_totals", "artist_totals", "listener_totals"):
             found = store.read(spark, name, commit=commit).select("user_id", "total_ms").collect()
             assert sorted(tuple(row) for row in found) == totals
+
+
+def test_a_publication_does_not_read_later_plays(spark, work, monkeypatch):
+    """One listener hears a new track a day. Older totals of the listener, once replaced, are not read either."""
+    read, publish = [], VersionedStore.publish
+
+    def watched(self, session, tables, **options):
+        for table in tables.values():
+            table.collect()
+            scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+            read.append(scan.metrics().apply("numOutputRows").value())
+        return publish(self, session, tables, **options)
+
+    monkeypatch.setattr(VersionedStore, "publish", watched)
+    plays = [play("u", "2024-01-01 10:00", f"A{i}", f"t{i}", 1) for i in range(6)]
+    messages = spark.createDataFrame(message_rows(plays, start=dt.datetime(2024, 7, 1, tzinfo=UTC), step_hours=24), MESSAGE_SCHEMA)
+    store = VersionedStore(work)
+    retention.publish_daily(spark, messages, store, dt.date(2024, 7, 1), 4)
+    assert read == [rows for day in range(1, 5) for rows in (day, day, 1)]
+    assert [store.read(spark, "listener_totals", commit=c).first().total_ms for c in store.commits(spark)] == [1, 2, 3, 4]
