@@ -254,7 +254,7 @@ def merge_increment(
     increment_id: str,
     most_parts: int = MOST_PARTS,
 ) -> bool:
-    """Add an increment's track totals to the stored ones; False if already applied.
+    """Add an increment's track totals, one row per key, to the stored ones; False if already applied.
 
     The increment becomes one more part of the stored table, and
     ``merged_totals`` sums the parts when it reads them. So a merge writes the
@@ -274,9 +274,15 @@ def _sum_parts(parts: DataFrame) -> DataFrame:
 
 
 def merged_totals(spark: SparkSession, store: VersionedStore) -> DataFrame | None:
-    """The track totals that ``merge_increment`` keeps, one row per key; None before the first merge."""
-    parts = store.read(spark, TRACKS)
-    return None if parts is None else _sum_parts(parts)
+    """The track totals that ``merge_increment`` keeps, one row per key; None before the first merge.
+
+    A single part has one row per key already and is read without a shuffle.
+    """
+    commit = store.commit(spark)
+    if commit is None:
+        return None
+    parts = store.read(spark, TRACKS, commit=commit)
+    return parts if parts is None or len(commit.parts.get(TRACKS, [])) == 1 else _sum_parts(parts)
 
 
 def incremental_totals_merge(

@@ -87,6 +87,19 @@ def test_merge_writes_only_the_increment(spark, work):
     assert rows["u1"] == 101 and rows["u2"] == 2 and len(rows) == 40
 
 
+def test_a_single_part_is_read_without_a_shuffle(spark, work):
+    store = VersionedStore(work)
+    assert S.merged_totals(spark, store) is None
+    schema = "user_id string, track_name string, artist_name string, total_ms long"
+    tracks = spark.createDataFrame([("u", "t", "A", 3), ("u", None, "A", None), ("u", "t", None, 3)], schema)
+    for part, times in (("first", 1), ("second", 2)):
+        S.merge_increment(spark, store, tracks, part)
+        merged = S.merged_totals(spark, store)
+        assert ("Exchange" in merged._jdf.queryExecution().executedPlan().toString()) == (times > 1)
+        expected = {("u", "t", "A", 3 * times), ("u", None, "A", None), ("u", "t", None, 3 * times)}
+        assert merged.count() == 3 and {tuple(row) for row in merged.collect()} == expected
+
+
 def test_merge_counts_messages_without_a_broker_time(spark, small_root, work):
     messages = spark.read.parquet(f"{small_root}/play_messages.parquet").limit(300)
     timeless = F.when(F.col("msg_id") % 3 > 0, F.col("broker_time"))
